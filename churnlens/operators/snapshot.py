@@ -143,39 +143,79 @@ def with_catalog(daily: DataFrame, catalog: DataFrame) -> DataFrame:
     return daily.join(cat, daily["product_id"] == cat["catalog_product_id"], "left")
 
 
-def _period_measures(inside: Column, suffix: str = "") -> list[Column]:
-    """The ten activity measures over the rows where ``inside`` holds."""
+# Distinct-count measures of a period: (name, which rows count, value column).
+_DISTINCT_PERIOD = [
+    ("nb__distinct_products", "matched", "catalog_product_id"),
+    ("nb_distinct_category0", "matched", "category_id_0"),
+    ("nb_distinct_category1", "matched", "category_id_1"),
+    ("nb_distinct_category2", "matched", "category_id_2"),
+    ("nb_distinct_product_purchased", "bought", "catalog_product_id"),
+    ("nb_distinct_category_purchased", "bought", "category_id_0"),
+]
+
+
+def _period_sums(inside: Column, suffix: str = "") -> list[Column]:
+    """The four additive activity measures over the rows where ``inside`` holds."""
     matched = inside & F.col("catalog_product_id").isNotNull()
-    bought = matched & (F.col("purchases") > 0)
     priced = inside & F.col("price").isNotNull()
     return [
         F.sum(F.when(inside, F.col("events")).otherwise(0)).alias("nb_visits" + suffix),
         F.sum(F.when(inside, F.col("purchases")).otherwise(0)).alias("nb_purchase" + suffix),
         F.sum(F.when(priced, F.col("price").cast(MONEY) * F.col("purchases"))).cast(MONEY).alias("amount_purchase" + suffix),
         F.sum(F.when(matched, F.col("events")).otherwise(0)).alias("nb_products_seen" + suffix),
-        F.count_distinct(F.when(matched, F.col("catalog_product_id"))).alias("nb__distinct_products" + suffix),
-        F.count_distinct(F.when(matched, F.col("category_id_0"))).alias("nb_distinct_category0" + suffix),
-        F.count_distinct(F.when(matched, F.col("category_id_1"))).alias("nb_distinct_category1" + suffix),
-        F.count_distinct(F.when(matched, F.col("category_id_2"))).alias("nb_distinct_category2" + suffix),
-        F.count_distinct(F.when(bought, F.col("catalog_product_id"))).alias("nb_distinct_product_purchased" + suffix),
-        F.count_distinct(F.when(bought, F.col("category_id_0"))).alias("nb_distinct_category_purchased" + suffix),
     ]
 
 
-def _lifetime_parts(inside: Column) -> list[Column]:
+def _lifetime_sums(inside: Column) -> list[Column]:
     bought = inside & (F.col("purchases") > 0)
     priced = inside & F.col("price").isNotNull()
     return [
         F.min(F.when(inside, F.col("event_date"))).alias("_first_date"),
         F.max(F.when(inside, F.col("event_date"))).alias("_last_date"),
         F.max(F.when(bought, F.col("event_date"))).alias("_last_purchase_date"),
-        F.count_distinct(F.when(inside, month_key("event_date"))).alias("nb_active_months"),
-        F.count_distinct(F.when(bought, month_key("event_date"))).alias("nb_active_purchase_months"),
         F.sum(F.when(inside, F.col("purchases"))).alias("nb_purchase_total"),
         F.sum(F.when(priced, F.col("price").cast(MONEY) * F.col("purchases"))).cast(MONEY).alias("amount_purchase_total"),
     ]
 
 
+def _distinct_pairs(periods: list[tuple[Column, str]], lifetime: Column | None) -> tuple[Column, list[str]]:
+    """The (measure, value) pairs one activity row adds to the distinct counts.
+
+    Only pairs whose condition holds and whose value is non-null are emitted,
+    so a row yields a few pairs instead of one copy per measure.
+    """
+    names: list[str] = []
+    entries: list[Column] = []
+
+    def add(name: str, cond: Column, value: Column) -> None:
+        names.append(name)
+        pair = F.struct(F.lit(len(names) - 1).alias("m"), value.cast("bigint").alias("v"))
+        entries.append(F.when(cond & value.isNotNull(), pair))
+
+    for inside, suffix in periods:
+        matched = inside & F.col("catalog_product_id").isNotNull()
+        bought = matched & (F.col("purchases") > 0)
+        for name, kind, value in _DISTINCT_PERIOD:
+            add(name + suffix, matched if kind == "matched" else bought, F.col(value))
+    if lifetime is not None:
+        month = month_key("event_date")
+        add("nb_active_months", lifetime, month)
+        add("nb_active_purchase_months", lifetime & (F.col("purchases") > 0), month)
+    return F.array_compact(F.array(*entries)), names
+
+
+def distinct_counts(rows: DataFrame, keys: list[str], pairs: Column, names: list[str]) -> DataFrame:
+    """Exact distinct counts per key: dedupe (key, measure, value), then count per measure.
+
+    Both steps are hash aggregations with map-side combine on keys that
+    include the value, so a user with millions of distinct products is
+    spread over many tasks and no task holds a user's set of values.
+    """
+    exploded = rows.select(*keys, F.explode(pairs).alias("p")).select(*keys, F.col("p.m").alias("m"), F.col("p.v").alias("v"))
+    unique = exploded.distinct()
+    return unique.groupBy(*keys).agg(*[F.count_if(F.col("m") == i).alias(n) for i, n in enumerate(names)])
+
+
 def _lifetime_columns(cutoff: Column, purchase_default: int | None) -> list[Column]:
     last_purchase = F.datediff(cutoff, F.col("_last_purchase_date")).cast("bigint")
     if purchase_default is not None:
@@ -184,8 +224,8 @@ def _lifetime_columns(cutoff: Column, purchase_default: int | None) -> list[Colu
         months_between_keys("_first_date", "_last_date").alias("nb_associated_months"),
         F.datediff(cutoff, F.col("_last_date")).cast("bigint").alias("nb_days_last_activity"),
         last_purchase.alias("nb_days_last_purchase"),
-        F.col("nb_active_months").cast("bigint").alias("nb_active_months"),
-        F.col("nb_active_purchase_months").cast("bigint").alias("nb_active_purchase_months"),
+        F.coalesce(F.col("nb_active_months"), F.lit(0)).cast("bigint").alias("nb_active_months"),
+        F.coalesce(F.col("nb_active_purchase_months"), F.lit(0)).cast("bigint").alias("nb_active_purchase_months"),
         F.col("nb_purchase_total").cast("bigint").alias("nb_purchase_total"),
         F.col("amount_purchase_total").cast(MONEY).alias("amount_purchase_total"),
     ]
@@ -242,17 +282,20 @@ def snapshots_from_activity(
     in_lifetime = d < F.col("cutoff")
     in_eval = d >= F.col("cutoff")
 
-    agg = rows.groupBy("as_of", "cutoff", "user_id").agg(
-        *_period_measures(in_lookback),
-        *_period_measures(in_trend, TREND_SUFFIX),
-        *_lifetime_parts(in_lifetime),
+    keys = ["as_of", "cutoff", "user_id"]
+    sums = rows.groupBy(*keys).agg(
+        *_period_sums(in_lookback),
+        *_period_sums(in_trend, TREND_SUFFIX),
+        *_lifetime_sums(in_lifetime),
         F.sum(F.when(in_eval, F.col("events"))).alias("_eval_events"),
         F.sum(F.when(in_eval, F.col("purchases"))).alias("_eval_purchases"),
     )
     if min_spend is not None:
-        agg = agg.where(F.col("amount_purchase") > F.lit(min_spend))
+        sums = sums.where(F.col("amount_purchase") > F.lit(min_spend))
     else:
-        agg = agg.where(F.col("nb_visits") > 0)
+        sums = sums.where(F.col("nb_visits") > 0)
+    pairs, names = _distinct_pairs([(in_lookback, ""), (in_trend, TREND_SUFFIX)], in_lifetime)
+    agg = sums.join(distinct_counts(rows, keys, pairs, names), keys, "left")
 
     lookback = [
         (F.coalesce(F.col(m), F.lit(0)).cast(MONEY) if m.startswith("amount") else F.coalesce(F.col(m), F.lit(0)).cast("bigint")).alias(m)
@@ -332,9 +375,11 @@ def period_activity(
     daily = daily_activity(events, before=hi, since=lo)
     enriched = with_catalog(daily, catalog)
     everything = F.lit(True)
-    out = enriched.groupBy("user_id").agg(*_period_measures(everything, suffix))
+    pairs, names = _distinct_pairs([(everything, suffix)], None)
+    sums = enriched.groupBy("user_id").agg(*_period_sums(everything, suffix))
+    out = sums.join(distinct_counts(enriched, ["user_id"], pairs, names), "user_id", "left")
     cols = [
-        (F.col(m + suffix).cast(MONEY) if m.startswith("amount") else F.col(m + suffix).cast("bigint")).alias(m + suffix)
+        (F.col(m + suffix).cast(MONEY) if m.startswith("amount") else F.coalesce(F.col(m + suffix), F.lit(0)).cast("bigint")).alias(m + suffix)
         for m in PERIOD_MEASURES
     ]
     return out.select(F.col("user_id").cast("bigint"), *cols)
@@ -347,7 +392,10 @@ def lifetime_features(events: DataFrame, catalog: DataFrame, cutoff: date | str)
     """
     c = to_date(cutoff)
     enriched = with_catalog(daily_activity(events, before=c), catalog)
-    out = enriched.groupBy("user_id").agg(*_lifetime_parts(F.lit(True)))
+    everything = F.lit(True)
+    pairs, names = _distinct_pairs([], everything)
+    sums = enriched.groupBy("user_id").agg(*_lifetime_sums(everything))
+    out = sums.join(distinct_counts(enriched, ["user_id"], pairs, names), "user_id", "left")
     return out.select(F.col("user_id").cast("bigint"), *_lifetime_columns(F.lit(c), None))
 
 
