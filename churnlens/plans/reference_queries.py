@@ -13,6 +13,22 @@ from churnlens.operators import snapshot
 from churnlens.plans import snapshot_jobs as sj
 
 OPS = "churnlens.operators"
+SOURCES = "churnlens.sources"
+
+
+def event_lines_sql(kind: str) -> str:
+    classified = reference_sql.load(SOURCES, "event_lines")
+    if kind == "rejects":
+        return f"SELECT file_name, line_number, line, reason FROM ({classified}) WHERE reason IS NOT NULL"
+    return f"""
+SELECT file_name, line_number,
+       CAST(nullif(replace(f1, '"', ''), '') AS BIGINT) AS user_id,
+       CASE WHEN f2 <> '' THEN ts END AS event_timestamp,
+       nullif(f3, '') AS event_type,
+       CAST(nullif(f4, '') AS BIGINT) AS product_id,
+       CAST(nullif(regexp_extract(f5, '^([0-9]*)', 1), '') AS BIGINT) AS seller_id
+FROM ({classified}) WHERE reason IS NULL
+"""
 
 
 def snapshot_sql(as_of, pre_months: int, eval_months: int, min_spend: float = sj.MIN_SPEND) -> str:
@@ -88,5 +104,14 @@ def all_statements() -> dict[str, str]:
         "clean_products": reference_sql.load(OPS, "clean_products"),
         "time_dimension": reference_sql.load(OPS, "time_dimension"),
         "preview_events": reference_sql.load(OPS, "preview_events"),
+        "latest_change_per_product": reference_sql.load(OPS, "latest_change_per_product"),
+        "delete_changed_products": reference_sql.load(OPS, "delete_changed_products"),
+        "distinct_changes": reference_sql.load(OPS, "distinct_changes"),
+        "catalog_upsert_latest": reference_sql.load(OPS, "catalog_upsert_latest"),
+        "catalog_upsert_distinct": reference_sql.load(OPS, "catalog_upsert_distinct"),
+        "latest_event_per_user": reference_sql.load(OPS, "latest_event_per_user"),
+        "catalog_coverage": reference_sql.load(OPS, "catalog_coverage"),
+        "load_event_files": event_lines_sql("events"),
+        "event_load_rejects": event_lines_sql("rejects"),
     }
     return out

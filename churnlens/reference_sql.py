@@ -13,4 +13,4 @@ from string import Template
 
 def load(package: str, name: str, **params: object) -> str:
     text = resources.files(package).joinpath(f"{name}.sql").read_text()
-    return Template(text).substitute({k: str(v) for k, v in params.items()})
+    return Template(text).safe_substitute({k: str(v) for k, v in params.items()})
