@@ -123,15 +123,15 @@ class YeoJohnson(Estimator, _HasVectors, DefaultParamsReadable, DefaultParamsWri
 
     All features and a grid of powers are scored in one aggregation keyed by
     (feature, power); the grid then narrows around each feature's best power,
-    ten times finer per round, until the step is below ``tolerance``.
+    twenty times finer per round, until the step is below ``tolerance``.
     """
 
     tolerance = Param(Params._dummy(), "tolerance", "final grid step", typeConverter=TypeConverters.toFloat)
 
     @keyword_only
-    def __init__(self, *, inputCol=None, outputCol=None, tolerance=0.0002):
+    def __init__(self, *, inputCol=None, outputCol=None, tolerance=0.001):
         super().__init__()
-        self._setDefault(tolerance=0.0002)
+        self._setDefault(tolerance=0.001)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> YeoJohnsonModel:
@@ -148,7 +148,7 @@ class YeoJohnson(Estimator, _HasVectors, DefaultParamsReadable, DefaultParamsWri
                 centre = best
                 if step <= self.getOrDefault(self.tolerance):
                     break
-                step, half = step / 10.0, 10
+                step = step / 20.0
             lambdas = [centre.get(i, float("nan")) if i in centre else float("nan") for i in range(dim)]
         finally:
             long.unpersist()
