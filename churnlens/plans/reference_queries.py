@@ -115,6 +115,15 @@ def all_statements() -> dict[str, str]:
         "event_load_rejects": event_lines_sql("rejects"),
     }
     out.update(profiling_statements())
+    out["confusion_matrix"] = confusion_matrix_sql()
+    out["classification_metrics"] = classification_metrics_sql()
+    out["knn_classify"] = knn_classify_sql()
+    out["run_etl"] = training_snapshot_sql()
+    out["read_training_table"] = training_snapshot_sql()
+    out["write_clustered_events"] = reference_sql.load(OPS, "clean_events")
+    out["export_prediction_data"] = out["prediction_snapshot"]
+    out["shuffled_dataset_export"] = _snapshot_cte() + f"""SELECT CAST(row_number() OVER (ORDER BY {_hash(42)}, user_id) AS BIGINT) AS position,
+       user_id, {_hash(42)} AS h FROM s"""
     return out
 
 
@@ -291,3 +300,47 @@ def profiling_statements() -> dict[str, str]:
         "standardize": standardize_sql(),
         "density_curve": density_curve_sql(),
     }
+
+
+# ---------------------------------------------------------------------------
+# Rule-based evaluation and exact nearest neighbours.
+
+def _split_cte() -> str:
+    return _snapshot_cte() + f", t AS (SELECT *, CASE WHEN {_hash(42)} < 0.2 THEN 'test' ELSE 'train' END AS split, CAST({snapshot.CHURN_LABEL} AS INTEGER) AS label FROM s)\n"
+
+
+def confusion_matrix_sql() -> str:
+    return _split_cte() + """, r AS (SELECT label, CASE WHEN nb_days_last_activity > 30 THEN 1 ELSE 0 END AS p FROM t WHERE split = 'test')
+SELECT CAST(count(*) FILTER (WHERE label = 0 AND p = 0) AS BIGINT) AS tn,
+       CAST(count(*) FILTER (WHERE label = 0 AND p = 1) AS BIGINT) AS fp,
+       CAST(count(*) FILTER (WHERE label = 1 AND p = 0) AS BIGINT) AS fn,
+       CAST(count(*) FILTER (WHERE label = 1 AND p = 1) AS BIGINT) AS tp
+FROM r"""
+
+
+def classification_metrics_sql() -> str:
+    return f"""WITH c AS ({confusion_matrix_sql()})
+SELECT CAST(tp + tn AS DOUBLE) / nullif(tn + fp + fn + tp, 0) AS accuracy,
+       (CAST(tp AS DOUBLE) / nullif(tp + fn, 0) + CAST(tn AS DOUBLE) / nullif(tn + fp, 0)) / 2 AS auc,
+       CAST(tp AS DOUBLE) / nullif(tp + fn, 0) AS recall,
+       CAST(tp AS DOUBLE) / nullif(tp + fp, 0) AS precision
+FROM c"""
+
+
+def knn_classify_sql(k: int = 24) -> str:
+    feats = snapshot.FEATURES
+    stats = ", ".join(
+        f"avg({f}) FILTER (WHERE split = 'train') AS m{i}, stddev_pop({f}) FILTER (WHERE split = 'train') AS s{i}" for i, f in enumerate(feats)
+    )
+    z = ", ".join(f"({f} - st.m{i}) / (CASE WHEN st.s{i} = 0 OR st.s{i} IS NULL THEN 1 ELSE st.s{i} END) AS z{i}" for i, f in enumerate(feats))
+    dist = " + ".join(f"(a.z{i} - b.z{i}) * (a.z{i} - b.z{i})" for i in range(len(feats)))
+    return _split_cte() + f""", st AS (SELECT {stats} FROM t),
+zz AS (SELECT user_id, split, label, {z} FROM t, st),
+pairs AS (
+    SELECT a.user_id, a.label AS y, b.user_id AS cand, b.label AS cl, sqrt({dist}) AS d
+    FROM zz a JOIN zz b ON a.split = 'test' AND b.split = 'train'
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY d, cand) AS rn FROM pairs)
+SELECT user_id, any_value(y) AS label, avg(cl) AS probability,
+       CAST(CASE WHEN sum(cl) * 2 > count(*) THEN 1 ELSE 0 END AS INTEGER) AS prediction
+FROM ranked WHERE rn <= {k} GROUP BY user_id"""
