@@ -118,6 +118,19 @@ def all_statements() -> dict[str, str]:
     out["confusion_matrix"] = confusion_matrix_sql()
     out["classification_metrics"] = classification_metrics_sql()
     out["knn_classify"] = knn_classify_sql()
+    out["stream_clean_events"] = out["clean_events"]
+    out["stream_user_summary"] = out["user_summary"]
+    out["stream_catalog_changes"] = out["catalog_upsert_latest"]
+    out["stream_user_month_activity"] = """
+SELECT CAST(user_id AS BIGINT) AS user_id, CAST(date_trunc('month', event_timestamp) AS DATE) AS month_start,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(*) FILTER (WHERE event_type = 'buy_order') AS BIGINT) AS purchases
+FROM activity_log WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY 1, 2"""
+    out["stream_inactivity_watch"] = """
+WITH l AS (SELECT user_id, max(event_timestamp) AS last_event FROM activity_log
+           WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY user_id),
+t AS (SELECT max(last_event) AS t FROM l)
+SELECT CAST(user_id AS BIGINT) AS user_id, last_event, CAST(date_diff('day', CAST(last_event AS DATE), CAST(t.t AS DATE)) AS INTEGER) AS idle_days
+FROM l, t WHERE last_event < t.t - INTERVAL 3 MONTH"""
     out["run_etl"] = training_snapshot_sql()
     out["read_training_table"] = training_snapshot_sql()
     out["write_clustered_events"] = reference_sql.load(OPS, "clean_events")
