@@ -8,6 +8,8 @@ machine-local temporary folder. Callers may pass an explicit folder instead.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,9 +42,16 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint setting."""
+    """The shared folder named by the session's checkpoint setting.
+
+    A local session, whose tasks all run on this machine, gets a temporary
+    folder if none is set; on a cluster that is an error.
+    """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not found and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="churnlens-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
