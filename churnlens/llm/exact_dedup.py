@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.columns import with_plain_names
+from churnlens.session import work_path
 
 RESULT_COLUMNS = ["keep_id", "group_size", "kept"]
 
@@ -24,35 +25,41 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``keep_id`` is null only if all ids of the group are. Input columns named
     like a result column are replaced; all others pass through.
 
-    Length and head are counted with map-side aggregation. A large group of
-    copies is one key in two joins only, where Spark splits skewed partitions.
+    Length and head are counted with map-side aggregation. The groups found
+    are stored in the shared folder, without texts, and joined to the rows. A
+    large group of copies is one key in these joins only, where Spark splits
+    skewed partitions.
     """
-    columns = [c for c in docs.columns if c not in RESULT_COLUMNS or c in (id_col, text_col)]
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    sized = docs.select(*[F.col(f"`{c}`") for c in columns], F.octet_length(text).alias("_size"))
+    spark, columns = docs.sparkSession, [f"`{c}`" for c in docs.columns if c not in RESULT_COLUMNS or c in (id_col, text_col)]
+    identity, text = F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    sized = docs.select(*columns, F.octet_length(text).alias("_size"), F.xxhash64(F.substring(text, 1, head_chars)).alias("_head"))
     sizes = sized.groupBy("_size").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_size")
-    head = F.xxhash64(F.substring(text, 1, head_chars))
-    heads = sized.join(sizes, "_size", "left_semi").groupBy("_size", head.alias("_head")).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = heads.where("_n > 1").select("_size", "_head", F.lit(True).alias("_repeated"))
-
-    known = sized.withColumn("_head", head).join(repeated, ["_size", "_head"], "left")
-    unique = known.where(F.col("_repeated").isNull()).select(
-        *[F.col(f"`{c}`") for c in columns],
-        F.col(f"`{id_col}`").alias("keep_id"),
-        F.lit(1).cast("bigint").alias("group_size"),
-        F.lit(True).alias("kept"),
-    )
-    read = known.where(F.col("_repeated")).withColumn("_full", F.sha2(text, 256))
-    groups = read.groupBy("_full").agg(F.max(F.col(f"`{id_col}`")).alias("_keep"), F.count(F.lit(1)).alias("_members"))
-    hashable = [F.col(f"`{f.name}`") for f in docs.select(*[f"`{c}`" for c in columns]).schema if "map<" not in f.dataType.simpleString()]
-    same_id = Window.partitionBy("_full", F.col(f"`{id_col}`")).orderBy(F.xxhash64(*hashable))
-    copies = read.withColumn("_turn", F.row_number().over(same_id)).join(groups, "_full").select(
-        *[F.col(f"`{c}`") for c in columns],
-        F.col("_keep").alias("keep_id"),
-        F.col("_members").alias("group_size"),
-        (F.col(f"`{id_col}`").eqNullSafe(F.col("_keep")) & (F.col("_turn") == 1)).alias("kept"),
-    )
-    return unique.unionByName(copies)
+    heads = sized.groupBy("_size", "_head").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").join(sizes, "_size", "left_semi")
+
+    read = sized.join(heads.select("_size", "_head"), ["_size", "_head"]).select("_size", "_head", identity.alias("_id"), F.sha2(text, 256).alias("_full"))
+    same_id = read.groupBy("_size", "_head", "_full", "_id").agg(F.count(F.lit(1)).alias("_rows"))
+    folder = work_path(spark, "exact_copies", fresh=True)
+    same_id.groupBy("_size", "_head", "_full").agg(
+        F.sum("_rows").alias("_members"), F.max(F.struct("_id", "_rows")).alias("_keep")
+    ).where("_members > 1").write.parquet(folder)
+    groups = spark.read.parquet(folder)
+
+    in_group = (sized["_size"] == groups["_size"]) & (sized["_head"] == groups["_head"]) & (F.sha2(text, 256) == groups["_full"])
+    one_left = F.coalesce(F.col("_keep._rows"), F.lit(1)) == 1
+    result = [
+        F.when(F.col("_members").isNull(), identity).otherwise(F.col("_keep._id")).alias("keep_id"),
+        F.coalesce("_members", F.lit(1)).cast("bigint").alias("group_size"),
+    ]
+    is_largest = identity.eqNullSafe(F.col("_keep._id"))
+    found = sized.join(groups, in_group, "left").where(one_left).select(*columns, *result, (F.col("_members").isNull() | is_largest).alias("kept"))
+    tied = groups.where(~one_left)
+    n_tied = tied.count()
+    if n_tied == 0:
+        return found
+    members = sized.join(F.broadcast(tied) if n_tied < 10_000 else tied, in_group)
+    hashable = [F.col(f"`{f.name}`") for f in docs.select(*columns).schema if "map<" not in f.dataType.simpleString()]
+    turn = F.row_number().over(Window.partitionBy("_full", identity).orderBy(F.xxhash64(*hashable)))
+    return found.unionByName(members.withColumn("_turn", turn).select(*columns, *result, (is_largest & (F.col("_turn") == 1)).alias("kept")))
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
