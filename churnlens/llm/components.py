@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.columns import stored
 from churnlens.session import work_path
 
 
@@ -18,7 +19,7 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     ever gathered in one place, and nothing but counts reaches the driver.
     """
     folder = work_path(links.sparkSession, "components", fresh=True)
-    edges = _stored(links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).where("u != v").distinct(), f"{folder}/0")
+    edges = stored(links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).where("u != v").distinct(), f"{folder}/0")
     before, turn = None, 0
     while True:
         turn += 1
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
         large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
-        edges = _stored(small.where("u != v").distinct(), f"{folder}/{turn}")
+        edges = stored(small.where("u != v").distinct(), f"{folder}/{turn}")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break
@@ -35,7 +36,3 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return stars.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
-
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.columns import with_plain_names
+from churnlens.llm.columns import broadcast_if_small, stored, with_plain_names
 from churnlens.session import work_path
 
 RESULT_COLUMNS = ["keep_id", "group_size", "kept"]
@@ -26,9 +26,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     like a result column are replaced; all others pass through.
 
     Length and head are counted with map-side aggregation. The groups found
-    are stored in the shared folder, without texts, and joined to the rows. A
-    large group of copies is one key in these joins only, where Spark splits
-    skewed partitions.
+    are stored in the shared folder, without texts, and joined to the rows: by
+    broadcast while they are few, so that no text moves, else by a shuffle, where
+    Spark splits the partition of a large group.
     """
     spark, columns = docs.sparkSession, [f"`{c}`" for c in docs.columns if c not in RESULT_COLUMNS or c in (id_col, text_col)]
     identity, text = F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
@@ -36,13 +36,14 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sizes = sized.groupBy("_size").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_size")
     heads = sized.groupBy("_size", "_head").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").join(sizes, "_size", "left_semi")
 
-    read = sized.join(heads.select("_size", "_head"), ["_size", "_head"]).select("_size", "_head", identity.alias("_id"), F.sha2(text, 256).alias("_full"))
-    same_id = read.groupBy("_size", "_head", "_full", "_id").agg(F.count(F.lit(1)).alias("_rows"))
     folder = work_path(spark, "exact_copies", fresh=True)
-    same_id.groupBy("_size", "_head", "_full").agg(
+    repeated = broadcast_if_small(stored(heads.select("_size", "_head"), f"{folder}/heads"))
+    read = sized.join(repeated, ["_size", "_head"]).select("_size", "_head", identity.alias("_id"), F.sha2(text, 256).alias("_full"))
+    same_id = read.groupBy("_size", "_head", "_full", "_id").agg(F.count(F.lit(1)).alias("_rows"))
+    summary = same_id.groupBy("_size", "_head", "_full").agg(
         F.sum("_rows").alias("_members"), F.max(F.struct("_id", "_rows")).alias("_keep")
-    ).where("_members > 1").write.parquet(folder)
-    groups = spark.read.parquet(folder)
+    )
+    groups = broadcast_if_small(stored(summary.where("_members > 1"), f"{folder}/groups"))
 
     in_group = (sized["_size"] == groups["_size"]) & (sized["_head"] == groups["_head"]) & (F.sha2(text, 256) == groups["_full"])
     one_left = F.coalesce(F.col("_keep._rows"), F.lit(1)) == 1
@@ -53,10 +54,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     is_largest = identity.eqNullSafe(F.col("_keep._id"))
     found = sized.join(groups, in_group, "left").where(one_left).select(*columns, *result, (F.col("_members").isNull() | is_largest).alias("kept"))
     tied = groups.where(~one_left)
-    n_tied = tied.count()
-    if n_tied == 0:
+    if tied.isEmpty():
         return found
-    members = sized.join(F.broadcast(tied) if n_tied < 10_000 else tied, in_group)
+    members = sized.join(broadcast_if_small(tied), in_group)
     hashable = [F.col(f"`{f.name}`") for f in docs.select(*columns).schema if "map<" not in f.dataType.simpleString()]
     turn = F.row_number().over(Window.partitionBy("_full", identity).orderBy(F.xxhash64(*hashable)))
     return found.unionByName(members.withColumn("_turn", turn).select(*columns, *result, (is_largest & (F.col("_turn") == 1)).alias("kept")))
