@@ -29,7 +29,7 @@ KEY_BYTES = 20
 KEYS_IN = WIDTH - KEY_BYTES + 1
 #: Bytes of slices in one suffix array.
 BLOCK_BYTES = 2_000_000
-_SLICE = "group bigint, id bigint, key string, start int, windows int, slice binary"
+_SLICE = "group bigint, id bigint, key binary, start int, windows int, slice binary"
 
 
 @dataclass
@@ -113,14 +113,16 @@ def has_earlier_match(data: np.ndarray, starts: np.ndarray, positions: np.ndarra
 
 
 def _order(table: pa.Table) -> np.ndarray:
-    """The rank of each row's document by id, then by text."""
-    ids, keys = table.column("id").to_numpy(), table.column("key").to_numpy()
-    return np.unique(np.rec.fromarrays([ids, keys.astype("U32")]), return_inverse=True)[1] if table.num_rows else ids
+    """The rank of each row's document by id, then by the 16 bytes of its text's hash."""
+    if not table.num_rows:
+        return np.zeros(0, np.int64)
+    keys = np.frombuffer(b"".join(table.column("key").to_pylist()), ">u8").reshape(-1, 2).astype(np.uint64)
+    return np.unique(np.rec.fromarrays([table.column("id").to_numpy(), keys[:, 0], keys[:, 1]]), return_inverse=True)[1]
 
 
 def _cut_slices(batches):
-    """The slices of each text whose key is among the repeated ones that came with it."""
-    for batch in batches:
+    """The slices of each first text whose key is among the repeated ones that came with it."""
+    for batch in _first_texts(batches):
         wanted = np.unique(batch.column(3).flatten().to_numpy(zero_copy_only=False))
         ranks = _order(pa.Table.from_batches([batch]))
         for texts in whole_texts(batch.column(2)):
@@ -202,17 +204,22 @@ def _match_block(block: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
 
 def _ranges(rows: pa.Table, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
     rows = rows.combine_chunks()
-    keys = rows.column("key").combine_chunks() if rows.num_rows else pa.array([], pa.string())
+    keys = rows.column("key").combine_chunks() if rows.num_rows else pa.array([], pa.binary())
     return pa.RecordBatch.from_arrays([keys, pa.array(start, pa.int32()), pa.array(stop + WIDTH - 1, pa.int32())], names=["key", "start", "stop"])
 
 
+def _first_texts(batches):
+    """Without later copies. (Filtered here, so that all steps read the same shuffled texts.)"""
+    return (batch.filter(batch.column(batch.num_columns - 1)) for batch in batches)
+
+
 def _all_keys(batches):
-    for batch in batches:
+    for batch in _first_texts(batches):
         for texts in whole_texts(batch.column(1)):
             found = keyed_slices(texts)
             rows = np.concatenate([found.texts, found.texts_again]) + texts.first
             keys = np.concatenate([found.keys, found.keys_again])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(keys)], names=["text", "group"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(keys)], names=["key", "group"])
 
 
 def _remove(batches):
@@ -251,25 +258,23 @@ def cut_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     so only the first text of each kind takes part in the search.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    rows = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc"), text.alias("text"), F.md5(text.cast("binary")).alias("key"))
+    rows = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc"), text.alias("text"), F.unhex(F.md5(text.cast("binary"))).alias("key"))
     order = F.coalesce(F.col("doc"), F.lit(-(2**63)))
     firsts = rows.groupBy("key").agg(F.min(order).alias("id"))
-    dealt = rows.repartition("key").join(firsts, "key")
-    first = dealt.where(order == F.col("id"))
+    dealt = rows.repartition("key").join(firsts, "key").withColumn("first", order == F.col("id"))
 
-    groups = first.select(F.xxhash64("key").alias("text"), "text").toDF("of", "text").mapInArrow(_all_keys, "text bigint, group bigint")
+    groups = dealt.select("key", "text", "first").mapInArrow(_all_keys, "key binary, group bigint")
     repeated = groups.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group")
-    wanted = groups.join(repeated, "group").groupBy("text").agg(F.collect_set("group").alias("groups"))
-    searched = first.withColumn("of", F.xxhash64("key")).join(wanted.withColumnRenamed("text", "of"), "of")
-    slices = searched.select("id", "key", "text", "groups").mapInArrow(_cut_slices, _SLICE)
+    wanted = groups.join(repeated, "group").groupBy("key").agg(F.collect_set("group").alias("groups"))
+    slices = dealt.join(wanted, "key").select("id", "key", "text", "groups", "first").mapInArrow(_cut_slices, _SLICE)
     ordered = slices.repartition("group").sortWithinPartitions("group", "id", "key", "start")
-    ranges = ordered.mapInArrow(_match_slices, "key string, start int, stop int")
+    ranges = ordered.mapInArrow(_match_slices, "key binary, start int, stop int")
     of_text = ranges.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
     size = F.octet_length("text")
     whole = F.array(F.struct(F.lit(0).alias("start"), size.alias("stop")))
-    copy = (order != F.col("id")) & (size >= WIDTH)
+    copy = ~F.col("first") & (size >= WIDTH)
     found = dealt.join(of_text, "key", "left").select(
-        F.col("doc").alias(id_col), size.cast("bigint").alias("n_bytes"), "text", F.when(copy, whole).when(order == F.col("id"), F.col("ranges")).alias("ranges")
+        F.col("doc").alias(id_col), size.cast("bigint").alias("n_bytes"), "text", F.when(copy, whole).when(F.col("first"), F.col("ranges")).alias("ranges")
     )
     return found.mapInArrow(_remove, f"`{id_col}` bigint, n_bytes bigint, kept_bytes binary, n_removed bigint, n_spans bigint")
