@@ -33,6 +33,8 @@ from churnlens.llm.word_ids import WordIds
 #: Stands for a missing document id in the id files.
 NO_ID = np.iinfo(np.int64).min
 
+_PUNCTUATION = ".,;:!?"
+
 
 def _byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary.
@@ -54,17 +56,32 @@ class LibraryEncoder:
 
         self.tokenizer, self.typecode, self.letters = Tokenizer.from_str(definition), typecode, _byte_letters()
         self.tokenizer.encode_special_tokens = True
-        self.texts = WordIds(self._encode_words)
+        self.texts = WordIds(self._encode_words, kept=800_000)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """A word of letters is one piece and can go straight to the model, which is faster."""
-        model, letters, typecode = self.tokenizer.model, self.letters, self.typecode
-        mixed = [w for w in words if not w[1:].isalpha() or w[0] != " "]
-        found = {w: array(typecode, e.ids).tobytes() for w, e in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False))}
-        return [
-            found[w] if w in found else array(typecode, [t.id for t in model.tokenize(w.encode().decode("latin-1").translate(letters))]).tobytes()
-            for w in words
-        ]
+        """A word of letters is one piece and can go straight to the model, which is faster.
+
+        So can one that ends in punctuation, which is a piece of its own.
+        """
+        split = [(core, w[len(core) :]) for w in words for core in [w.rstrip(_PUNCTUATION)]]
+        plain = [core[:1] == " " and core[1:].isalpha() for core, _ in split]
+        mixed = [w for w, is_plain in zip(words, plain) if not is_plain]
+        tails = list({tail for (_, tail), is_plain in zip(split, plain) if is_plain and tail})
+        whole = [array(self.typecode, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(mixed + tails, add_special_tokens=False)]
+        of_mixed, of_tail = iter(whole[: len(mixed)]), dict(zip(tails, whole[len(mixed) :]))
+        letters, tokenize = self.letters, self.tokenizer.model.tokenize
+        cores: dict[str, bytes] = {}
+        found = []
+        for (core, tail), is_plain in zip(split, plain):
+            if not is_plain:
+                found.append(next(of_mixed))
+                continue
+            ids = self.texts.known.get(core) or cores.get(core)
+            if ids is None:
+                ids = array(self.typecode, [t.id for t in tokenize(core.encode().decode("latin-1").translate(letters))]).tobytes()
+                cores[core] = ids
+            found.append(ids + of_tail.get(tail, b""))
+        return found
 
 
 @lru_cache(maxsize=2)

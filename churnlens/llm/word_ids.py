@@ -11,9 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-#: Distinct words that a worker keeps; words beyond these are encoded again in each group of texts.
-KEPT_WORDS = 400_000
-
 _SPACE_RUN = re.compile(r"\s ")
 _WORD_START = re.compile(r"(?<=\S)(?= )")
 
@@ -27,17 +24,21 @@ def words_of(text: str) -> list[str]:
 
 
 class WordIds:
-    """Stored ids by word; ``encode_words`` gives those of new words, as bytes."""
+    """Stored ids by word; ``encode_words`` gives those of new words, as bytes.
+
+    At most ``kept`` words are stored (about 200 bytes each). Words beyond
+    these are encoded again in each group of texts.
+    """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
-        self.encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], kept: int = 400_000):
+        self.encode_words, self.kept = encode_words, kept
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [words_of(text) for text in texts]
         new = list(set().union(*words).difference(self.known))
         found = dict(zip(new, self.encode_words(new)))
-        if len(self.known) + len(found) > KEPT_WORDS:
+        if len(self.known) + len(found) > self.kept:
             seen = {w: self.known[w] for w in set().union(*words).difference(found)}
             found |= seen
         else:
