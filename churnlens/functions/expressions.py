@@ -26,7 +26,7 @@ def col(c: str | Column) -> Column:
 def is_blank(c: str | Column) -> Column:
     """True for null, empty or white-space-only text."""
     c = col(c)
-    return c.isNull() | (F.trim(c) == F.lit(""))
+    return c.isNull() | (c.rlike(r"^\s*$"))
 
 
 def blank_to_null(c: str | Column) -> Column:

@@ -145,7 +145,11 @@ class YeoJohnson(Estimator, _HasVectors, DefaultParamsReadable, DefaultParamsWri
             while live:
                 grids = {i: [centre[i] + step * k for k in range(-half, half + 1)] for i in live}
                 best = self._score(long, grids)
+                at_edge = any(abs(best[i] - centre[i]) > step * (half - 0.5) for i in best if i in centre)
                 centre = best
+                live = [i for i in live if i in best]
+                if at_edge:  # the best power may lie beyond the grid: move it before narrowing
+                    continue
                 if step <= self.getOrDefault(self.tolerance):
                     break
                 step = step / 20.0

@@ -95,11 +95,13 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     vec = VectorAssembler(inputCols=list(cols), outputCol="_v", handleInvalid="skip").transform(
         df.select([F.col(c).cast("double").alias(c) for c in cols])
     )
-    matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    spread = df.agg(*[F.var_pop(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(cols)]).first()
+    live = [v is not None and v > 0 for v in spread]
+    matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray() if any(live) else None
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            r = float(matrix[i][j])
+            r = float(matrix[i][j]) if live[i] and live[j] else math.nan
             rows.append((a, b, None if math.isnan(r) else max(-1.0, min(1.0, r))))
     return spark.createDataFrame(rows, "var1 string, var2 string, corr double")
 

@@ -30,7 +30,7 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
             missing = missing | F.isnan(c)
         exprs.append(F.count_if(missing).alias(f"n_{field.name}"))
         if isinstance(field.dataType, StringType):
-            exprs.append(F.count_if(c.isNotNull() & (F.trim(c) == F.lit(""))).alias(f"b_{field.name}"))
+            exprs.append(F.count_if(c.rlike(r"^\s*$")).alias(f"b_{field.name}"))
     wide = df.agg(*exprs)
     rows = []
     for field in df.schema.fields:

@@ -59,8 +59,10 @@ def pooled_ttest(df: DataFrame, cols: list[str], label: str) -> DataFrame:
     """Equal-variance t-test per column: ``Var1, Var2, tvalue, df, pvalue``."""
     m = _moments(df, cols, label)
     dof = F.col("n0") + F.col("n1") - 2
-    sp2 = ((F.col("n0") - 1) * F.col("v0") + (F.col("n1") - 1) * F.col("v1")) / dof
-    valid = (dof >= 1) & (sp2 > 0)
+    # a group of one row has no variance of its own and adds nothing
+    v0, v1 = F.coalesce("v0", F.lit(0.0)), F.coalesce("v1", F.lit(0.0))
+    sp2 = F.try_divide((F.col("n0") - 1) * v0 + (F.col("n1") - 1) * v1, dof)
+    valid = (dof >= 1) & (sp2 > 0) & (F.col("n0") >= 1) & (F.col("n1") >= 1)
     t = F.when(valid, (F.col("m0") - F.col("m1")) / F.sqrt(sp2 * (1 / F.col("n0") + 1 / F.col("n1"))))
     out = m.select("Var1", F.lit(label).alias("Var2"), t.alias("tvalue"), dof.alias("df"))
     return _ordered(out.select("Var1", "Var2", "tvalue", "df", two_sided_p(F.col("tvalue"), F.col("df")).alias("pvalue")), cols)

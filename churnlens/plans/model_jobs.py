@@ -21,14 +21,22 @@ from churnlens.plans.snapshot_jobs import ROLLING_AS_OF, monthly_snapshots
 from churnlens.session import work_path
 
 DEFAULT_NEIGHBOURS = 24
+MODEL_FILES = 8
 RECENCY_RULE_DAYS = 30
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Train and test rows of the snapshot with ``label`` and ``x`` (the feature array)."""
+    """Train and test rows of the snapshot with ``label`` and ``x`` (the feature array).
+
+    Models read their rows many times, so these are stored once in the shared
+    folder, dealt and sorted by user. Seeded models thus always see the same layout.
+    """
     rows = profiling_jobs.split_snapshot(spark, data_dir).select(
         "*", F.col(CHURN_LABEL).cast("double").alias("label"), transforms.feature_array().alias("x")
     )
+    path = work_path(spark, "model_rows", fresh=True)
+    rows.repartition(MODEL_FILES, "user_id").sortWithinPartitions("user_id").write.parquet(path)
+    rows = spark.read.parquet(path)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -213,11 +221,13 @@ def logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold accuracy of the 30 logistic candidates; one best per scaling, which is refitted."""
     from churnlens.models import tuning
 
-    rows = folded_train(spark, data_dir)
+    path = work_path(spark, "folds", fresh=True)
+    folded_train(spark, data_dir).write.parquet(path)
+    rows = spark.read.parquet(path)
     out = []
     for scaling in classifiers.SCALINGS:
         cands = [(p, c) for p in classifiers.PENALTIES for c in LOGISTIC_C]
-        res = tuning.cross_validate(rows, cands, lambda cand, n, s=scaling: classifiers.logistic_pipeline(n, cand[0], cand[1], s))
+        res = tuning.cross_validate_logistic(rows, scaling, cands)
         flags = tuning.best_flags(res, lambda cand: (cand[1], cand[0]))
         for ((penalty, c), acc), best in zip(res, flags):
             out.append((scaling, penalty, float(c), acc, best))

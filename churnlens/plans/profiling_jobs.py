@@ -89,7 +89,7 @@ def log_transform_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.sample_rows(snapshot_for_profiling(spark, data_dir))
+    return sampling.sample_rows(training_snapshot(spark, data_dir))
 
 
 def split_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

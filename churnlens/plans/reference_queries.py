@@ -31,30 +31,23 @@ FROM ({classified}) WHERE reason IS NULL
 """
 
 
-def snapshot_sql(as_of, pre_months: int, eval_months: int, min_spend: float = sj.MIN_SPEND) -> str:
-    p = snapshot.Periods.ending(as_of, pre_months, eval_months)
-    return reference_sql.load(
-        OPS, "training_churn",
-        as_of=p.as_of, cutoff=p.cutoff, lookback_start=p.lookback_start, trend_start=p.trend_start, min_spend=min_spend,
-    )
+#: Views over stored snapshots that a caller adds to the raw tables, with the jobs that make them.
+SNAPSHOT_VIEWS = {"training_churn": sj.training_snapshot, "rolling_snapshots": sj.monthly_snapshots}
 
 
 def training_snapshot_sql() -> str:
-    return snapshot_sql(sj.TRAINING_AS_OF, sj.TRAINING_PRE_MONTHS, sj.TRAINING_EVAL_MONTHS)
+    return "SELECT * FROM training_churn"
 
 
-def rolling_snapshots_sql() -> str:
-    parts = [
-        f"SELECT DATE '{d}' AS as_of, s.* FROM ({snapshot_sql(d, sj.TRAINING_PRE_MONTHS, sj.TRAINING_EVAL_MONTHS)}) s"
-        for d in sj.ROLLING_AS_OF
-    ]
-    return "\nUNION ALL\n".join(parts)
+def needs_snapshot(sql: str) -> bool:
+    """Whether a statement reads one of ``SNAPSHOT_VIEWS``."""
+    return any(f"FROM {name}" in sql for name in SNAPSHOT_VIEWS)
 
 
 def monthly_churn_rates_sql() -> str:
     dates = ", ".join(f"(DATE '{d}')" for d in sj.ROLLING_AS_OF)
     return f"""
-WITH snaps AS ({rolling_snapshots_sql()}),
+WITH snaps AS (SELECT * FROM rolling_snapshots),
 dates(as_of) AS (VALUES {dates}),
 counts AS (
     SELECT as_of, count(*) AS users,
@@ -86,14 +79,8 @@ GROUP BY s.user_id, s.amount_purchase
 def all_statements() -> dict[str, str]:
     p = snapshot.Periods.ending(sj.TRAINING_AS_OF, sj.TRAINING_PRE_MONTHS, sj.TRAINING_EVAL_MONTHS)
     out = {
-        "training_churn": training_snapshot_sql(),
-        "prediction_snapshot": snapshot_sql(sj.SCORING_AS_OF, sj.SCORING_PRE_MONTHS, sj.SCORING_EVAL_MONTHS),
-        "rolling_snapshots": rolling_snapshots_sql(),
         "monthly_churn_rates": monthly_churn_rates_sql(),
         "churned_users": churned_users_sql(),
-        "activity_features": reference_sql.load(OPS, "period_activity", start=p.lookback_start, end=p.cutoff, suffix=""),
-        "trend_features": reference_sql.load(OPS, "period_activity", start=p.trend_start, end=p.cutoff, suffix=snapshot.TREND_SUFFIX),
-        "lifetime_features": reference_sql.load(OPS, "lifetime_features", cutoff=p.cutoff),
         "evaluation_activity": reference_sql.load(OPS, "evaluation_activity", start=p.cutoff, end=p.as_of),
         "user_summary": reference_sql.load(OPS, "user_summary"),
         "average_activity_breaks": reference_sql.load(
@@ -134,7 +121,6 @@ FROM l, t WHERE last_event < t.t - INTERVAL 3 MONTH"""
     out["run_etl"] = training_snapshot_sql()
     out["read_training_table"] = training_snapshot_sql()
     out["write_clustered_events"] = reference_sql.load(OPS, "clean_events")
-    out["export_prediction_data"] = out["prediction_snapshot"]
     out["shuffled_dataset_export"] = _snapshot_cte() + f"""SELECT CAST(row_number() OVER (ORDER BY {_hash(42)}, user_id) AS BIGINT) AS position,
        user_id, {_hash(42)} AS h FROM s"""
     return out

@@ -201,3 +201,55 @@ def test_blocked_neighbours_equal_brute_force(spark):
     for uid, xt in test:
         d = sorted((math.dist(xt, xr), rid) for rid, xr, _ in train)
         assert got[uid] == [rid for _, rid in d[:5]]
+
+
+def test_white_space_of_any_kind_is_blank(spark):
+    from churnlens.operators import cleaning, quality
+
+    raw = spark.createDataFrame([(1, "\t", 1, 1, " \t"), (2, "3.0", 1, 1, "2.5")], "product_id bigint, category_id_0 string, category_id_1 int, category_id_2 int, price string")
+    assert [r["price"] is None for r in cleaning.clean_products(raw).orderBy("product_id").collect()] == [True, False]
+    assert {r["column_name"]: r["blanks"] for r in quality.null_counts(raw, "t").collect()}["price"] == 1
+
+
+def test_correlation_is_null_for_constant_columns_and_single_rows(spark):
+    from churnlens.operators import profiling
+
+    rows = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0)], "a double, b double")
+    found = {(r["var1"], r["var2"]): r["corr"] for r in profiling.correlation_matrix(rows, ["a", "b"]).collect()}
+    assert found == {("a", "a"): 1.0, ("a", "b"): None, ("b", "a"): None, ("b", "b"): None}
+    assert all(r["corr"] is None for r in profiling.correlation_matrix(rows.limit(1), ["a", "b"]).collect())
+
+
+def test_pooled_test_with_a_single_row_in_one_group(spark):
+    from churnlens.operators import stats
+
+    row = stats.pooled_ttest(spark.createDataFrame([(0, 1.0), (0, 3.0), (1, 5.0)], "y int, a double"), ["a"], "y").first()
+    assert row["df"] == 1 and abs(row["tvalue"] + 3 / 3**0.5) < 1e-9 and 0 < row["pvalue"] < 1
+
+
+def test_ids_too_large_for_a_bigint_are_rejected(spark):
+    from churnlens.sources import event_files
+
+    lines = [("f", 2, "12345678901234567890,2014-09-08 22:00:00,buy_order,1,1"), ("f", 3, "1,2014-09-08 22:00:00,buy_order,1,1.0")]
+    parsed = event_files.parse_event_lines(spark.createDataFrame(lines, "file_name string, line_number bigint, line string"))
+    assert [r["reason"] for r in event_files.rejects(parsed).collect()] == ["bad_user_id"]
+    assert event_files.well_formed(parsed).count() == 1
+
+
+def test_boosting_picks_the_best_stump_of_all_values(spark):
+    """Three hundred distinct values, of which only one splits the made-up labels best."""
+    import random
+
+    from churnlens.models import adaboost
+
+    pick = random.Random(3)
+    rows = [([float(i), pick.random()], int((i > 137) != (pick.random() < 0.1))) for i in range(300)]
+    model = adaboost.fit_adaboost(spark.createDataFrame(rows, "x array<double>, label int"), rounds=4)
+    weights = [1.0 / len(rows)] * len(rows)
+    for stump in model.stumps:
+        def error(f, t, above):
+            return sum(w for w, (x, y) in zip(weights, rows) if ((x[f] > t) == above) != (y == 1)) / sum(weights)
+
+        least = min(error(f, x[f], above) for x, _ in rows for f in (0, 1) for above in (True, False))
+        assert abs(error(stump.feature, stump.threshold, stump.churn_above) - least) < 1e-9
+        weights = [w * (2.718281828459045**stump.alpha if ((x[stump.feature] > stump.threshold) == stump.churn_above) != (y == 1) else 1) for w, (x, y) in zip(weights, rows)]

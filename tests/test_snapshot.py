@@ -1,32 +1,97 @@
-"""The training snapshot against an independent four-block SQL statement of it."""
+"""The training snapshot against worked rows and a plain per-user calculation."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from datetime import date, datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens import reference_sql
-from churnlens.operators import snapshot
+from churnlens.operators import cleaning, snapshot
+from churnlens.plans import io_jobs
 from churnlens.plans import snapshot_jobs as sj
 
-from conftest import assert_same, duck
+# Made-up events on the borders of all periods, and catalog rows with gaps.
+CATALOG = [(1, "9.0", 38, 166, "20.04"), (2, "5.0", 37, 109, "14.96"), (3, None, 37, 110, "35.01"), (4, "5.0", 40, 200, "\t")]
+EVENTS = """1,2014-01-31 09:00:00,product_page,1|1,2014-04-01 00:00:00,buy_order,1|1,2014-07-01 00:00:00,buy_order,1|1,2014-07-01 00:00:00,seller_page,
+1,2014-08-01 00:00:00,buy_order,2|2,2014-05-10 12:00:00,buy_order,1|2,2014-05-11 12:00:00,buy_order,2|3,2014-06-30 23:59:59,buy_order,3
+3,2014-11-01 00:00:00,product_page,1|4,2013-07-15 08:00:00,buy_order,2|4,2014-06-05 10:00:00,buy_order,4|4,2014-07-20 10:00:00,buy_order,99
+4,2014-07-31 23:00:00,buy_order,1|4,2014-07-31 23:00:00,buy_order,1|4,2014-10-31 23:59:59,seller_page,|5,2014-06-01 10:00:00,buy_order,4
+6,2014-03-31 23:59:59,buy_order,3|6,2014-05-01 10:00:00,product_page,3|7,,buy_order,3|,2014-06-01 10:00:00,buy_order,3"""
+# User, lookback, last month, lifetime and labels, worked out by hand.
+WORKED = [
+    "1 3 2 40.08 2 1 1 1 1 1 1 2 1 20.04 1 1 1 1 1 1 1 6 31 31 3 2 2 40.08 0 1 0",
+    "3 1 1 35.01 1 1 0 1 1 1 0 0 0 0.00 0 0 0 0 0 0 0 0 32 32 1 1 1 35.01 1 0 1",
+    "4 4 4 40.08 3 2 2 2 2 2 2 3 3 40.08 2 1 1 1 1 1 1 12 1 1 3 3 5 55.04 0 0 1",
+]
+
+
+def test_snapshot_gives_the_worked_rows(spark):
+    rows = [line.split(",") for line in EVENTS.replace("\n", "|").split("|")]
+    events = [(int(u) if u else None, datetime.fromisoformat(t) if t else None, kind, int(p) if p else None, "10.0") for u, t, kind, p in rows]
+    log = spark.createDataFrame(events, "user_id bigint, event_timestamp timestamp_ntz, event_type string, product_id bigint, seller_id string")
+    catalog = spark.createDataFrame(CATALOG, "product_id bigint, category_id_0 string, category_id_1 int, category_id_2 int, price string")
+    found = snapshot.training_churn(cleaning.clean_events(log), cleaning.clean_products(catalog), "2014-11-01", 4, 3, 35)
+    assert found.columns == snapshot.SNAPSHOT_COLUMNS
+    assert sorted(" ".join(map(str, row)) for row in found.collect()) == WORKED
+
+
+def _period(events: list, prices: dict) -> list:
+    """The ten measures of one user's events in one period."""
+    known = [(p, prices[p]) for _, _, p in events if p in prices]
+    bought = [(p, prices[p]) for _, kind, p in events if kind == "buy_order" and p in prices]
+    kinds = lambda rows, i: len({c[i] for _, c in rows} - {None})
+    amounts = [c[3] for _, c in bought if c[3] is not None]
+    return [len(events), sum(k == "buy_order" for _, k, _ in events), sum(amounts, Decimal(0)), len(known), len(dict(known)),
+            *[kinds(known, i) for i in range(3)], len(dict(bought)), kinds(bought, 0)]
+
+
+def _by_hand(spark, data_dir: str, as_of: date, cutoff: date, start: date, trend: date) -> set:
+    prices = {r["product_id"]: tuple(r)[1:] for r in sj.typed_catalog(spark, data_dir).collect()}
+    users = defaultdict(list)
+    for r in sj.typed_events(spark, data_dir).collect():
+        if r["user_id"] is not None and r["event_timestamp"].date() < as_of:
+            users[r["user_id"]].append((r["event_timestamp"].date(), r["event_type"], r["product_id"]))
+    out = set()
+    for user, events in users.items():
+        past = [e for e in events if e[0] < cutoff]
+        recent = _period([e for e in past if e[0] >= start], prices)
+        if recent[2] <= 35:
+            continue
+        days, buys = [e[0] for e in past], [e[0] for e in past if e[1] == "buy_order"]
+        month = lambda d: d.year * 12 + d.month
+        total, later = _period(past, prices), [e for e in events if e[0] >= cutoff]
+        purchases = sum(e[1] == "buy_order" for e in later)
+        lifetime = [month(max(days)) - month(min(days)), (cutoff - max(days)).days, (cutoff - max(buys)).days,
+                    len(set(map(month, days))), len(set(map(month, buys))), total[1], total[2]]
+        row = [user, *recent, *_period([e for e in past if e[0] >= trend], prices), *lifetime, int(not later), purchases, int(not purchases)]
+        out.add(tuple(float(v) for v in row))
+    return out
 
 
-def _reference(data_dir, as_of="2014-11-01", pre=4, ev=3, min_spend=35):
-    p = snapshot.Periods.ending(as_of, pre, ev)
-    sql = reference_sql.load(
-        "churnlens.operators", "training_churn",
-        as_of=p.as_of, cutoff=p.cutoff, lookback_start=p.lookback_start, trend_start=p.trend_start, min_spend=min_spend,
-    )
-    return duck(data_dir).sql(sql).df()
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_snapshots_match_a_calculation_per_user(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    want = _by_hand(spark, data_dir, date(2014, 11, 1), date(2014, 8, 1), date(2014, 4, 1), date(2014, 7, 1))
+    found = [tuple(map(float, r)) for r in sj.training_snapshot(spark, data_dir).collect()]
+    assert len(found) == len(want) > 10 and set(found) == want
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_training_snapshot_matches_block_sql(spark, request, which):
-    d = request.getfixturevalue(which)
-    got = sj.training_snapshot(spark, d)
-    assert got.columns == snapshot.SNAPSHOT_COLUMNS
-    assert_same(got, _reference(d), key=["user_id"])
+def test_feature_blocks_equal_the_snapshot(spark, small_dir):
+    whole = sj.training_snapshot(spark, small_dir)
+    for block in (sj.activity_features, sj.trend_features, sj.lifetime_features):
+        part = block(spark, small_dir)
+        # the snapshot has 0 where a block has no amount
+        of_users = part.join(whole.select("user_id"), "user_id").select([F.coalesce(c, F.lit(0).cast(t)).alias(c) for c, t in part.dtypes])
+        assert of_users.count() > 10 and of_users.exceptAll(whole.select(part.columns)).count() == 0
+
+
+def test_exported_scoring_rows_equal_the_scoring_snapshot(spark, small_dir):
+    exported, wanted = io_jobs.export_prediction_data(spark, small_dir), sj.scoring_snapshot(spark, small_dir)
+    assert exported.columns == wanted.columns
+    assert {tuple(map(str, r)) for r in exported.collect()} == {tuple(map(str, r)) for r in wanted.collect()}
 
 
 def test_snapshot_has_no_nulls(spark, odd_dir):
@@ -71,7 +136,7 @@ def test_month_shift_clamps_to_month_end():
     assert (p.cutoff, p.lookback_start, p.trend_start) == (date(2014, 8, 1), date(2014, 4, 1), date(2014, 7, 1))
 
 
-def test_plan_reads_log_once_without_python(spark, small_dir):
+def test_plan_needs_no_python_and_no_cross_join(spark, small_dir):
     plan = sj.training_snapshot(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
