@@ -56,7 +56,7 @@ class LibraryEncoder:
 
         self.tokenizer, self.typecode, self.letters = Tokenizer.from_str(definition), typecode, _byte_letters()
         self.tokenizer.encode_special_tokens = True
-        self.texts = WordIds(self._encode_words, kept=800_000)
+        self.texts = WordIds(self._encode_words, kept=1_500_000)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """A word of letters is one piece and can go straight to the model, which is faster.
