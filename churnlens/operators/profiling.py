@@ -14,6 +14,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.quantiles import exact_quantiles
+
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
 
 def unpivot(df: DataFrame, cols: list[str], name: str = "column_name", value: str = "value") -> DataFrame:
     """Long form of ``cols`` as doubles: one row per (column name, value)."""
@@ -23,9 +27,8 @@ def unpivot(df: DataFrame, cols: list[str], name: str = "column_name", value: st
 def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column.
 
-    Quartiles are exact (``percentile``, linear interpolation between closest
-    ranks). Each column's values meet in one task, which suits a snapshot of
-    users; ``approx_describe_columns`` has bounded memory for larger inputs.
+    Quartiles are exact, with linear interpolation between closest ranks; no
+    task holds all values of a column.
     """
     long = unpivot(df, cols).where(F.col("value").isNotNull())
     stats = long.groupBy("column_name").agg(
@@ -33,11 +36,9 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", 0.25).alias("q25"),
-        F.percentile("value", 0.5).alias("q50"),
-        F.percentile("value", 0.75).alias("q75"),
         F.max("value").alias("max"),
     )
+    stats = stats.join(exact_quantiles(long, "column_name", "value", QUARTILES).drop("count"), "column_name")
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
     return names.join(stats, "column_name", "left").orderBy("_pos").select(
         "column_name",
@@ -187,12 +188,9 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 def box_stats(df: DataFrame, value, by: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count of ``value`` per ``by`` group."""
     v = df.select(F.col(by).cast("int").alias("label"), value.alias("v")).where(F.col("v").isNotNull())
-    q = v.groupBy("label").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.percentile("v", 0.25).alias("q1"),
-        F.percentile("v", 0.5).alias("median"),
-        F.percentile("v", 0.75).alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    quartiles = exact_quantiles(v, "label", "v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    # One row per label: small enough to broadcast, so no label's rows meet in one task.
+    q = F.broadcast(quartiles.withColumnRenamed("count", "users").withColumn("iqr", F.col("q3") - F.col("q1")))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     whiskers = v.join(q, "label").groupBy("label").agg(
@@ -200,7 +198,7 @@ def box_stats(df: DataFrame, value, by: str) -> DataFrame:
         F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("whisker_high"),
     )
     out = q.join(whiskers, "label")
-    outliers = v.join(out.select("label", "whisker_low", "whisker_high"), "label").groupBy("label").agg(
+    outliers = v.join(F.broadcast(out.select("label", "whisker_low", "whisker_high")), "label").groupBy("label").agg(
         F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))).alias("outliers")
     )
     return out.join(outliers, "label").select(

@@ -27,6 +27,14 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_columns(snapshot_for_profiling(spark, data_dir), SNAPSHOT_COLUMNS)
 
 
+def distinct_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of every snapshot column, user ids and labels included; all null without rows."""
+    long = profiling.unpivot(snapshot_for_profiling(spark, data_dir), SNAPSHOT_COLUMNS)
+    names = spark.createDataFrame([(c,) for c in SNAPSHOT_COLUMNS], "column_name string")
+    found = profiling.exact_quantiles(long, "column_name", "value", profiling.QUARTILES)
+    return names.join(found, "column_name", "left").fillna(0, ["count"])
+
+
 def approx_describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_describe_columns(snapshot_for_profiling(spark, data_dir), SNAPSHOT_COLUMNS)
 

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import cleaning, snapshot
+from churnlens.operators import cleaning, cohorts, snapshot
 from churnlens.sources import tables
 
 # Settings of the production training run.
@@ -92,6 +92,19 @@ def monthly_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("churn_rate", F.try_divide(F.col("churned").cast("double"), F.col("users").cast("double")))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and revenue of each sign-up month, month by month."""
+    return cohorts.cohort_retention(typed_events(spark, data_dir), typed_catalog(spark, data_dir))
+
+
+def churn_definition_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rates for lookbacks and evaluation periods of one to six months, ending 2014-11-01."""
+    lengths = list(range(1, 7))
+    return cohorts.churn_definition_sweep(
+        typed_events(spark, data_dir), typed_catalog(spark, data_dir), TRAINING_AS_OF, lengths, lengths, MIN_SPEND
+    )
+
+
 def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.churned_users(
         typed_events(spark, data_dir), typed_catalog(spark, data_dir), TRAINING_AS_OF, TRAINING_PRE_MONTHS, TRAINING_EVAL_MONTHS, MIN_SPEND

@@ -253,3 +253,39 @@ def test_boosting_picks_the_best_stump_of_all_values(spark):
         least = min(error(f, x[f], above) for x, _ in rows for f in (0, 1) for above in (True, False))
         assert abs(error(stump.feature, stump.threshold, stump.churn_above) - least) < 1e-9
         weights = [w * (2.718281828459045**stump.alpha if ((x[stump.feature] > stump.threshold) == stump.churn_above) != (y == 1) else 1) for w, (x, y) in zip(weights, rows)]
+
+
+def test_exact_quantiles_interpolate_and_count_repeats(spark):
+    from churnlens.operators.quantiles import exact_quantiles
+
+    rows = [("a", float(v)) for v in (4, 2, 1, 3)] + [("b", 0.0)] * 3 + [("b", 4.0), ("b", None), (None, 1.0), ("c", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r["g"]: tuple(r)[1:] for r in exact_quantiles(df, "g", "v", {"q25": 0.25, "q50": 0.5, "q75": 0.75}).collect()}
+    assert got == {"a": (4, 1.75, 2.5, 3.25), "b": (4, 0.0, 0.0, 1.0), "c": (1, 7.0, 7.0, 7.0)}
+
+
+def test_cohorts_and_churn_definitions_by_hand(spark):
+    from churnlens.operators import cohorts
+
+    events = spark.createDataFrame(
+        [
+            (1, "2014-01-05", "buy_order", 10),
+            (1, "2014-01-20", "buy_order", 10),
+            (1, "2014-04-02", "product_page", 10),  # back after the end
+            (2, "2014-01-31", "buy_order", 10),
+            (2, "2014-02-01", "buy_order", 10),
+            (2, "2014-03-01", "product_page", 99),
+            (None, "2014-01-05", "buy_order", 10),
+        ],
+        "user_id long, t string, event_type string, product_id long",
+    ).selectExpr("user_id", "cast(t as timestamp_ntz) event_timestamp", "event_type", "product_id", "cast(null as long) seller_id")
+    catalog = spark.sql("SELECT 10L product_id, 1 category_id_0, 1 category_id_1, 1 category_id_2, cast(20 as decimal(18,2)) price")
+    kept = {(str(r[0])[:7], r[1]): tuple(r)[2:] for r in cohorts.cohort_retention(events, catalog).collect()}
+    assert {k: (v[0], v[1], v[2], float(v[3]), v[4]) for k, v in kept.items()} == {
+        ("2014-01", 0): (2, 2, 3, 60.0, 1.0),
+        ("2014-01", 1): (2, 1, 1, 20.0, 0.5),
+        ("2014-01", 2): (2, 1, 0, 0.0, 0.5),
+        ("2014-01", 3): (2, 1, 0, 0.0, 0.5),
+    }
+    sweep = cohorts.churn_definition_sweep(events, catalog, "2014-04-01", [1, 2], [1, 2], 35).collect()
+    assert {tuple(r)[:5] for r in sweep} == {(1, 1, 0, 0, 0), (1, 2, 1, 1, 1), (2, 1, 2, 1, 1), (2, 2, 1, 1, 1)}
