@@ -217,23 +217,28 @@ def folded_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.stratified_folds(train, "label")
 
 
-def logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean fold accuracy of the 30 logistic candidates; one best per scaling, which is refitted."""
-    from churnlens.models import tuning
+def logistic_grid_search(spark: SparkSession, data_dir: str, weights_path: str | None = None) -> DataFrame:
+    """Mean fold accuracy of the 30 logistic candidates; one best per scaling.
+
+    Each best candidate is refitted on all train rows, and its weights on the
+    scaled features are stored under ``weights_path``.
+    """
+    from churnlens.models import logistic_newton, tuning
 
     path = work_path(spark, "folds", fresh=True)
     folded_train(spark, data_dir).write.parquet(path)
     rows = spark.read.parquet(path)
-    out = []
+    out, weights = [], []
     for scaling in classifiers.SCALINGS:
         cands = [(p, c) for p in classifiers.PENALTIES for c in LOGISTIC_C]
         res = tuning.cross_validate_logistic(rows, scaling, cands)
         flags = tuning.best_flags(res, lambda cand: (cand[1], cand[0]))
-        for ((penalty, c), acc), best in zip(res, flags):
-            out.append((scaling, penalty, float(c), acc, best))
-            if best:
-                train = rows.drop("fold")
-                classifiers.logistic_pipeline(train.count(), penalty, c, scaling).fit(train)
+        out += [(scaling, penalty, float(c), acc, best) for ((penalty, c), acc), best in zip(res, flags)]
+        chosen = cands[flags.index(True)]
+        fitted = logistic_newton.fit_together(tuning.scaled_rows(rows, rows, scaling), [chosen])[0]
+        weights += [(scaling, name, float(w)) for name, w in zip([*classifiers.FEATURES, "intercept"], fitted)]
+    store = weights_path or work_path(spark, "models", "logistic_grid", fresh=True)
+    spark.createDataFrame(weights, "scaling string, feature string, weight double").write.mode("overwrite").parquet(store)
     return spark.createDataFrame(out, "scaling string, penalty string, c double, mean_accuracy double, best boolean")
 
 

@@ -289,3 +289,29 @@ def test_cohorts_and_churn_definitions_by_hand(spark):
     }
     sweep = cohorts.churn_definition_sweep(events, catalog, "2014-04-01", [1, 2], [1, 2], 35).collect()
     assert {tuple(r)[:5] for r in sweep} == {(1, 1, 0, 0, 0), (1, 2, 1, 1, 1), (2, 1, 2, 1, 1), (2, 2, 1, 1, 1)}
+
+
+def test_logistic_models_fitted_together_are_optimal(spark):
+    """At the optimum the loss's slope is balanced by the penalty's, for every weight."""
+    import numpy as np
+
+    from churnlens.models import logistic_newton
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 4)) * [1, 100, 0.1, 1] + [0, 50, 0, 3]
+    x = np.column_stack([x, x[:, 0] + 0.001 * x[:, 3], np.full(300, 7.0)])  # nearly collinear, and constant
+    y = (rng.random(300) < 1 / (1 + np.exp(-x[:, 0] - x[:, 1] / 100))).astype(float)
+    rows = spark.createDataFrame([(r.tolist(), float(v)) for r, v in zip(x, y)], "x array<double>, label double").repartition(3)
+    candidates = [("l1", 0.1), ("l1", 10.0), ("l2", 0.1), ("l2", 10.0)]
+    weights = logistic_newton.fit_together(rows, candidates, tol=1e-13)
+    for (penalty, c), w in zip(candidates, weights):
+        residual = 1 / (1 + np.exp(-(x @ w[:-1] + w[-1]))) - y
+        slope = c * (x.T @ residual)
+        assert abs(c * residual.sum()) < 1e-3
+        if penalty == "l2":
+            assert np.allclose(slope, -w[:-1], atol=2e-2)
+        else:
+            used = w[:-1] != 0
+            assert np.allclose(slope[used], -np.sign(w[:-1][used]), atol=2e-2) and (np.abs(slope[~used]) <= 1 + 2e-2).all()
+    expected = [((x @ w[:-1] + w[-1] > 0) == (y == 1)).mean() for w in weights]
+    assert np.allclose(logistic_newton.accuracies(rows, weights), expected)
