@@ -315,3 +315,29 @@ def test_logistic_models_fitted_together_are_optimal(spark):
             assert np.allclose(slope[used], -np.sign(w[:-1][used]), atol=2e-2) and (np.abs(slope[~used]) <= 1 + 2e-2).all()
     expected = [((x @ w[:-1] + w[-1] > 0) == (y == 1)).mean() for w in weights]
     assert np.allclose(logistic_newton.accuracies(rows, weights), expected)
+
+
+def test_stored_catalog_is_replaced_or_left_as_it_was(spark, tmp_path):
+    from churnlens.sources import warehouse
+
+    header = "product_id,category_id_0,category_id_1,category_id_2,price"
+
+    def load(name, *files):
+        (tmp_path / name).mkdir()
+        for i, lines in enumerate(files):
+            with gzip.open(tmp_path / name / f"{i}.csv.gz", "wt") as f:
+                f.write("\n".join([header, *lines]) + "\n")
+        warehouse.load_catalog_files(spark, str(tmp_path / name), "swap_test", str(tmp_path / "tables"))
+
+    def stored():
+        return sorted((r[0], r[1], str(r[4])) for r in spark.table("swap_test.products").collect())
+
+    load("first", ["1,9.0,1,2,7.1"], ["2,,1,2,"])
+    assert stored() == [(1, 9, "7.10"), (2, None, "None")]
+    load("second", ["3,8,1,2,0.00"])
+    assert stored() == [(3, 8, "0.00")]
+    for name, lines in {"repeated": ["4,1,1,1,1", "4,1,1,1,2"], "no_number": ["5,1,1,1,cheap"]}.items():
+        with pytest.raises(Exception):
+            load(name, lines)
+        assert stored() == [(3, 8, "0.00")]
+    spark.sql("DROP DATABASE swap_test CASCADE")
