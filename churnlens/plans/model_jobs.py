@@ -8,6 +8,8 @@ metrics reach the driver.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -162,17 +164,19 @@ def persist_model(spark: SparkSession, data_dir: str, path: str | None = None) -
     return saved.join(again, "user_id")
 
 
-def rolling_predictions(spark: SparkSession, data_dir: str, table_path: str | None = None, model_path: str | None = None) -> DataFrame:
-    """Score every monthly snapshot with the stored logistic model into a table partitioned by ``as_of``.
+def rolling_predictions(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, model_path: str | None = None, as_of: list[date] | None = None
+) -> DataFrame:
+    """Score monthly snapshots with the stored logistic model into a table partitioned by ``as_of``.
 
-    The partition overwrite is dynamic, so rerunning some months replaces
-    only those months' partitions.
+    All months are scored unless ``as_of`` names some. With the ``table_path``
+    of an earlier run, only the months scored now are replaced.
     """
     train, _ = split_rows(spark, data_dir)
     store = model_path or work_path(spark, "models", "logistic", fresh=True)
     fit_logistic(train).write().overwrite().save(store)
     model = PipelineModel.load(store)
-    snaps = transforms.numeric_snapshot(monthly_snapshots(spark, data_dir)).withColumn("label", F.lit(0.0))
+    snaps = transforms.numeric_snapshot(monthly_snapshots(spark, data_dir, as_of)).withColumn("label", F.lit(0.0))
     scored = model.transform(snaps)
     p = vector_to_array(F.col("probability"))[1]
     preds = scored.select("as_of", "user_id", p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))

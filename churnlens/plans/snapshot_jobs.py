@@ -62,12 +62,12 @@ def scoring_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One training snapshot per month-start evaluation end, April 2014 to January 2015."""
+def monthly_snapshots(spark: SparkSession, data_dir: str, as_of: list[date] | None = None) -> DataFrame:
+    """One training snapshot per evaluation end in ``as_of``; by default each month start, April 2014 to January 2015."""
     return snapshot.rolling_snapshots(
         typed_events(spark, data_dir),
         typed_catalog(spark, data_dir),
-        ROLLING_AS_OF,
+        as_of or ROLLING_AS_OF,
         TRAINING_PRE_MONTHS,
         TRAINING_EVAL_MONTHS,
         MIN_SPEND,

@@ -154,3 +154,18 @@ def _eq(u, v):
     if isinstance(u, tuple) and isinstance(v, tuple):
         return len(u) == len(v) and all(_eq(p, q) for p, q in zip(u, v))
     return u == v
+
+
+def test_scoring_one_month_again_leaves_the_others(spark, small_dir, tmp_path):
+    from datetime import date
+
+    from churnlens.plans import model_jobs
+
+    table, months = str(tmp_path / "scores"), [date(2014, 10, 1), date(2014, 11, 1)]
+    before = model_jobs.rolling_predictions(spark, small_dir, table, as_of=months).toPandas()
+    files = set((tmp_path / "scores" / "as_of=2014-10-01").glob("*.parquet"))
+    after = model_jobs.rolling_predictions(spark, small_dir, table, as_of=months[1:]).toPandas()
+    assert set(before["as_of"]) == set(months)
+    assert files and files == set((tmp_path / "scores" / "as_of=2014-10-01").glob("*.parquet"))
+    keys = ["as_of", "user_id"]
+    assert before.sort_values(keys)[keys].values.tolist() == after.sort_values(keys)[keys].values.tolist()
