@@ -22,6 +22,8 @@ from churnlens.llm.text_hashing import Texts, mix, shingles, whole_texts, words
 WINDOW = 8
 #: Windows of a benchmark up to this number (8 bytes each) are sent to all tasks, which then emit only windows that match.
 SHARED_WINDOWS = 4_000_000
+#: A question with other values is told from common phrasing only by most of its windows.
+LARGE_SHARE = 0.8
 UNITS = (
     "mm cm m km inch inches ft foot feet yard yards mile miles mg g kg gram grams ton tons lb lbs pound pounds oz ounce ounces "
     "ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hr hour hours day days week weeks "
@@ -135,8 +137,10 @@ def benchmark_leaks(
 
     Columns: ``id_col``, ``item_col``, ``windows`` (template windows in common
     at one place), ``share`` (of the item's windows) and ``same_values``, false
-    if the question was given other values. A match needs ``in_a_row`` windows,
-    or all that the item has. Items of fewer than eight words cannot be told
+    if the question was given other values. A match with the same values needs
+    ``in_a_row`` windows, or all that the item has; one with other values needs
+    ``LARGE_SHARE`` of the item's windows, not counting one, as the capital of
+    an item's first word tells nothing about names. Items of fewer than eight words cannot be told
     from ordinary text and are never reported, nor are null or empty texts.
     Documents that share an id count as one.
     """
@@ -153,8 +157,9 @@ def benchmark_leaks(
         F.countDistinct("_at").alias("windows"), pairs.alias("_pairs")
     )
     one_to_one = (F.size(F.array_distinct("_pairs.slots")) == F.size("_pairs")) & (F.size(F.array_distinct("_pairs._asked")) == F.size("_pairs"))
-    good = places.where(one_to_one & (F.col("windows") >= F.least(F.lit(in_a_row), F.col("_all"))))
     same = F.forall("_pairs", lambda p: p["slots"] == p["_asked"])
+    enough = F.when(same, F.least(F.lit(in_a_row), F.col("_all"))).otherwise(LARGE_SHARE * (F.col("_all") - 1))
+    good = places.where(one_to_one & (F.col("windows") >= enough))
     best = good.groupBy("id", "item").agg(F.max(F.struct("windows", (F.col("windows") / F.col("_all")).alias("share"), same.alias("same_values"))).alias("_best"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "_best.*")
 

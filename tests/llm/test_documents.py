@@ -99,3 +99,11 @@ def test_leaks_with_other_values(spark, odd_docs, odd_rows, no_docs):
     assert kept.columns == odd_docs.columns and kept.count() == len(odd_rows)
     assert decontamination.benchmark_leaks(no_docs, items).count() == 0
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_common_phrasing_with_other_values_is_no_leak(spark):
+    phrase = "was born on 12 May 1950 in the city of"
+    items = spark.createDataFrame([(1, f"{prose(90, 20)} {phrase} {prose(91, 20)}")], "item_id bigint, text string")
+    rows = [(1, f"{prose(92, 30)} {phrase.replace('12 May 1950', '3 June 1871')} {prose(93, 30)}"), (2, f"{prose(94, 30)} {phrase} {prose(95, 30)}")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [r["doc_id"] for r in decontamination.drop_leaking(docs, items).collect()] == [1]
