@@ -7,8 +7,10 @@ polynomial sum over the bytes gives the hash of any stretch from two lookups.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,11 +99,64 @@ class Words:
     offsets: np.ndarray
 
 
+#: Scripts written without spaces between words: Thai and Lao, Myanmar, Khmer, Tai, Balinese, Javanese, Kana, Bopomofo, Han and Yi.
+_UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x3005, 0x3007),
+    (0x3040, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAADF),
+    (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F),
+)
+_IN_WORD, _BETWEEN, _ALONE, _MARK = range(4)
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    """For each character below U+20000: part of a word, between words, a word of its own, or a mark on one."""
+    kinds = np.full(0x20000, _IN_WORD, np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first : last + 1] = _ALONE
+    for code in range(128, len(kinds)):
+        category = unicodedata.category(chr(code))
+        if category[0] in "PZ" or category == "Cc" or code in (0x200B, 0xFEFF):
+            kinds[code] = _BETWEEN
+        elif kinds[code] == _ALONE and (category[0] == "M" or code in (0x0E33, 0x0EB3, 0xFF70, 0x30FC)):
+            kinds[code] = _MARK
+        elif kinds[code] == _ALONE and category[0] == "N" and category != "Nl":
+            kinds[code] = _IN_WORD
+    return kinds
+
+
+def _split_beyond_ascii(data: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Clear ``own`` at characters between words; where words must start although the byte before is a word's too."""
+    cut = np.zeros(len(data) + 1, bool)
+    leads = np.flatnonzero(data >= 0xC2)
+    leads = leads[data[leads] != 0xC3]  # accented Latin letters
+    if not len(leads):
+        return cut
+    lead = data[leads]
+    sizes = 2 + (lead >= 0xE0).astype(np.int64) + (lead >= 0xF0)
+    codes = (lead & (0x7F >> sizes).astype(np.uint8)).astype(np.int64)
+    for i in range(1, 4):
+        longer = sizes > i
+        codes[longer] = codes[longer] << 6 | (data[leads[longer] + i] & 0x3F)
+    kinds = np.where(codes < 0x20000, _character_kinds()[np.minimum(codes, 0x1FFFF)], np.where(codes < 0x40000, _ALONE, _IN_WORD))
+    between, alone, mark = (kinds == k for k in (_BETWEEN, _ALONE, _MARK))
+    for i in range(4):
+        own[leads[between & (sizes > i)] + i] = False
+    cut[leads[alone]] = True
+    cut[(leads + sizes)[alone | mark]] = True
+    cut[leads[mark]] = False
+    return cut
+
+
 def words(texts: Texts) -> Words:
-    """Words are runs of ASCII letters and digits and of all bytes beyond ASCII."""
+    """Words are runs of letters and digits, and of symbols beyond ASCII.
+
+    In scripts without spaces between words, each character is a word of its own.
+    """
     own = _WORD_BYTE[texts.data]
+    cut = _split_beyond_ascii(texts.data, own)
     before, after = np.empty_like(own), np.empty_like(own)
-    before[1:], after[:-1] = own[:-1], own[1:]
+    before[1:], after[:-1] = own[:-1] & ~cut[1:-1], own[1:] & ~cut[1:-1]
     filled = texts.offsets[:-1] < texts.offsets[1:]
     before[texts.offsets[:-1][filled]] = False
     after[texts.offsets[1:][filled] - 1] = False

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -46,6 +47,14 @@ def test_near_copies_are_chained_and_others_left_alone(spark, odd_docs, odd_rows
     assert near_dedup.near_copies(no_docs).count() == 0
 
 
+def test_near_copies_in_scripts_without_spaces(spark):
+    pick = random.Random(1)
+    base = "".join(chr(pick.randrange(0x4E00, 0x5200)) for _ in range(200))
+    rows = [(1, base), (2, base[:100] + "。" + base[101:]), (3, base[::-1])]
+    found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {1: 1, 2: 1, 3: 3}
+
+
 def _brute_force(rows: list[tuple]) -> Counter:
     """Row by row with a set of all 100-byte strings seen."""
     seen, out = {}, Counter()
