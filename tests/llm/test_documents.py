@@ -107,3 +107,23 @@ def test_common_phrasing_with_other_values_is_no_leak(spark):
     rows = [(1, f"{prose(92, 30)} {phrase.replace('12 May 1950', '3 June 1871')} {prose(93, 30)}"), (2, f"{prose(94, 30)} {phrase} {prose(95, 30)}")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert [r["doc_id"] for r in decontamination.drop_leaking(docs, items).collect()] == [1]
+
+
+def test_leaks_with_any_numbers_and_copies_of_any_kind(spark):
+    shop = "a shop sells 3 boxes with 3 pens for 1.20 each and 1.50 more for 12 bags or 5 cups so what is the sum"
+    other = shop.replace("3 boxes with 3", "4 boxes with 6").replace("1.20", "2.10").replace("1.50", "3.40").replace("12", "8").replace("5 cups", "8 cups")
+    table, loud, short = "add 1 2 3 4 5 6 7 8 9 and 10 11 12 13", "WHICH OF THE FOUR RIVERS RUNS THROUGH MOST TOWNS", "Who wrote the blue letter?"
+    items = spark.createDataFrame(list(enumerate([shop, table, loud, short, "yes"])), "item_id bigint, text string")
+    inside = [f"{prose(100 + i, 30)} {t} {prose(110 + i, 30)}" for i, t in enumerate([other, table, loud, short, "yes", table.replace("5", "6")])]
+    docs = spark.createDataFrame(list(enumerate(inside)), "doc_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]): r["same_values"] for r in decontamination.benchmark_leaks(docs, items).collect()}
+    assert found == {(0, 0): False, (1, 1): True, (2, 2): True, (3, 3): True, (4, 4): True}
+    assert {r["doc_id"] for r in decontamination.drop_leaking(docs, items).collect()} == {4, 5}
+
+
+def test_leaks_with_longer_names_and_in_scripts_without_spaces(spark):
+    question = "yesterday Alice bought some bread and then went to the old market where Alice met a friend of hers"
+    items = spark.createDataFrame([(1, question), (2, "小明有三个苹果,他吃了一个,还剩几个?")], "item_id bigint, text string")
+    rows = [(1, question.replace("Alice", "Mary Ann")), (2, "今天我们做题。小明有三个苹果,他吃了一个,还剩几个?请回答。"), (3, "今天天气很好,我们去公园散步。")]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), items).collect()
+    assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in found} == {(1, 1, False), (2, 2, True)}
