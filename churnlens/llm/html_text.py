@@ -2,8 +2,10 @@
 
 Every block of text passes points for its length and commas to the elements
 around it: all to the nearest, half to the next, and so on. An element's points are
-discounted by the share of its text that lies in links. The best element and
-those of its siblings that read like it are the article.
+discounted by the share of its text that lies in links. The article is all text
+of the ``article``, ``main`` or other wrapper around the best element, and those
+siblings that read like it. Elements named like page furniture are left out
+unless they hold the best element or most of the text.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ FURNITURE = {
     "breadcrumbs", "sidebar", "footer", "header", "masthead", "related", "share", "sharing", "social", "comment", "comments",
     "disqus", "respond", "login", "search", "pagination", "widget", "toolbar",
 }
+#: Those that mark comments and advertisements, which may be longer than the article; they are kept only around a page's title.
+_NOT_BY_LENGTH = {"comment", "comments", "disqus", "respond", "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "cookie", "cookies"}
 _ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "form", "dialog", "alert"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
@@ -45,15 +49,23 @@ _NAME_PARTS = re.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "out", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "out", "named", "points", "size", "linked")
 
-    def __init__(self, tag: str, parent: _Element | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: _Element | None, out: bool, named: set[str] = frozenset()):
+        self.tag, self.parent, self.out, self.named = tag, parent, out, named
         self.points = self.size = self.linked = 0.0
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.size) if self.size else 0.0
 
+    def path(self) -> list[_Element]:
+        """The element and all around it, from the inside out."""
+        found, element = [], self
+        while element is not None:
+            found.append(element)
+            element = element.parent
+        return found
+
 
 class _Page(HTMLParser):
     """Reads a page into blocks of text, each with the element that holds it."""
@@ -82,10 +94,12 @@ class _Page(HTMLParser):
                     break
                 if self.open[at].tag in shields:
                     break
-        out = self.open[-1].out or tag in LEFT_OUT or (bool(attrs) and tag not in ("html", "body", "article", "main") and _is_furniture(attrs))
+        marked = bool(attrs) and tag not in ("html", "body", "article", "main")
+        named = _furniture_names(attrs) if marked else frozenset()
+        out = self.open[-1].out or tag in LEFT_OUT or (marked and _is_hidden(attrs)) or (bool(named) and tag in _INLINE)
         if out and tag in _INLINE and not self.open[-1].out:
             self._end_block()
-        self.open.append(_Element(tag, self.open[-1], out))
+        self.open.append(_Element(tag, self.open[-1], out, named))
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -120,13 +134,47 @@ class _Page(HTMLParser):
         self._end_block()
 
 
-def _is_furniture(attrs: list) -> bool:
-    for name, value in attrs:
-        if name in ("class", "id") and value and not FURNITURE.isdisjoint(_NAME_PARTS.findall(value.lower())):
-            return True
-        if (name == "role" and value in _ROLES) or name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-    return False
+def _furniture_names(attrs: list) -> set[str]:
+    return {w for name, value in attrs if name in ("class", "id") and value for w in _NAME_PARTS.findall(value.lower()) if w in FURNITURE}
+
+
+def _is_hidden(attrs: list) -> bool:
+    return any((n == "role" and v in _ROLES) or n == "hidden" or (n == "aria-hidden" and v == "true") for n, v in attrs)
+
+
+def _without_furniture(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside elements named like furniture, except those that hold most of the text."""
+    titled = {id(e) for holder, _, _ in blocks if holder.tag == "h1" for e in holder.path()}
+    blocks = [b for b in blocks if not any(e.named & _NOT_BY_LENGTH and id(e) not in titled for e in b[0].path())]
+    sizes: dict[int, int] = {}
+    for holder, text, linked in blocks:
+        for element in holder.path():
+            sizes[id(element)] = sizes.get(id(element), 0) + len(text) - linked
+    most = sum(len(text) - linked for _, text, linked in blocks) / 2
+    scores: dict[int, float] = {}
+    elements: dict[int, _Element] = {}
+    for holder, text, linked in blocks:
+        if holder.tag in {"p", *_HEADINGS} and holder.parent is not None:
+            holder = holder.parent
+        elements[id(holder)] = holder
+        scores[id(holder)] = scores.get(id(holder), 0) + len(text) - linked
+    for at, element in elements.items():
+        scores[at] /= 5 ** len({w for e in element.path() if sizes[id(e)] <= most for w in e.named})
+    best = {id(e) for e in elements[max(scores, key=scores.get)].path()} if scores else set()
+    return [b for b in blocks if not any(e.named and sizes[id(e)] <= most and id(e) not in best for e in b[0].path())]
+
+
+def _wrapper(best: _Element) -> _Element:
+    """The article or main element around the best one, or the outermost wrapper whose other text is not mostly links."""
+    for tag in ("article", "main"):
+        for element in best.path():
+            if element.tag == tag:
+                return element
+    while best.parent is not None and best.tag not in ("body", "html") and best.parent.tag not in ("", "body", "html"):
+        if 2 * (best.parent.linked - best.linked) > best.parent.size - best.size:
+            break
+        best = best.parent
+    return best
 
 
 def main_text(html: str) -> str:
@@ -134,8 +182,9 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    blocks = _without_furniture(page.blocks)
     elements: dict[int, _Element] = {}
-    for holder, text, linked in page.blocks:
+    for holder, text, linked in blocks:
         points = 1 + text.count(",") + len(text) / 100
         element = holder if holder.tag not in {"p", *_HEADINGS} or holder.parent is None else holder.parent
         own = holder if element is not holder else None
@@ -152,19 +201,19 @@ def main_text(html: str) -> str:
     if not elements:
         return ""
     best = max(elements.values(), key=_Element.score)
-    enough = best.score() / 5
+    enough, top = best.score() / 5, _wrapper(best)
 
     def kept(element: _Element) -> bool:
         while element is not None:
-            if element is best:
+            if element is top:
                 return True
-            if element.parent is best.parent and element.parent is not None:
-                plain = element.tag in {"p", *_HEADINGS} and element.linked < element.size / 4
+            if element.parent is top.parent and element.parent is not None:
+                plain = element.tag in {"p", "section", *_HEADINGS} and element.linked < element.size / 4
                 return plain or element.score() >= enough
             element = element.parent
         return False
 
-    return "\n".join(text for holder, text, _ in page.blocks if kept(holder))
+    return "\n".join(text for holder, text, _ in blocks if kept(holder))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

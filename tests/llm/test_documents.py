@@ -61,6 +61,23 @@ def test_main_text_of_pages(spark):
     assert texts == {1: article, 2: "", 3: "", 4: "", 5: "just text", None: "a\nb"}
 
 
+LONG = "<p>" + "A long sentence, with some commas, that tells a story. " * 12 + "</p>"
+
+
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "elementor-widget-container"])
+def test_wrappers_named_like_furniture_keep_their_article(name):
+    page = f'<body><div class="{name}"><h1>Title</h1>{LONG}<div class="ad">Buy, now</div></div><div class="comments">{LONG * 3}</div><p>End</p></body>'
+    text = html_text.main_text(page)
+    assert text.startswith("Title\nA long") and "Buy" not in text and text.count("A long") == 12
+
+
+def test_nested_wrappers_and_short_sections_are_kept_whole():
+    nested = f"<article><h1>Title</h1><div><p>Lead</p><div>{LONG}</div></div></article>"
+    assert html_text.main_text(nested).split("\n")[:2] == ["Title", "Lead"]
+    assert html_text.main_text(nested.replace("article", "div")).split("\n")[:2] == ["Title", "Lead"]
+    assert html_text.main_text(f"<main><div>{LONG * 3}</div><div><p>Short end</p></div></main>").endswith("Short end")
+
+
 def test_cheapest_flow_takes_back_earlier_paths():
     flow = resharding.cheapest_flow(np.array([4, 4]), np.array([4, 4]), np.array([[1.0, 2.0], [1.0, 9.0]]))
     assert flow.tolist() == [[0, 4], [4, 0]]
