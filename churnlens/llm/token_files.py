@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.shared_files import open_folder, write_whole
-from churnlens.llm.word_ids import WordIds
+from churnlens.llm.word_ids import WordIds, encode_joined
 
 #: Stands for a missing document id in the id files.
 NO_ID = np.iinfo(np.int64).min
@@ -36,7 +36,7 @@ NO_ID = np.iinfo(np.int64).min
 _PUNCTUATION = ".,;:!?"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary.
 
     Visible Latin-1 characters stand for themselves, the other bytes for the
@@ -54,34 +54,26 @@ class LibraryEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.typecode, self.letters = Tokenizer.from_str(definition), typecode, _byte_letters()
+        self.tokenizer, self.typecode = Tokenizer.from_str(definition), typecode
         self.tokenizer.encode_special_tokens = True
+        vocabulary, space = self.tokenizer.get_vocab(), byte_letters()[ord(" ")]
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
         self.texts = WordIds(self._encode_words, kept=1_500_000)
 
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """A word of letters is one piece and can go straight to the model, which is faster.
-
-        So can one that ends in punctuation, which is a piece of its own.
-        """
-        split = [(core, w[len(core) :]) for w in words for core in [w.rstrip(_PUNCTUATION)]]
-        plain = [core[:1] == " " and core[1:].isalpha() for core, _ in split]
-        mixed = [w for w, is_plain in zip(words, plain) if not is_plain]
-        tails = list({tail for (_, tail), is_plain in zip(split, plain) if is_plain and tail})
-        whole = [array(self.typecode, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(mixed + tails, add_special_tokens=False)]
-        of_mixed, of_tail = iter(whole[: len(mixed)]), dict(zip(tails, whole[len(mixed) :]))
-        letters, tokenize = self.letters, self.tokenizer.model.tokenize
-        cores: dict[str, bytes] = {}
-        found = []
-        for (core, tail), is_plain in zip(split, plain):
-            if not is_plain:
-                found.append(next(of_mixed))
-                continue
-            ids = self.texts.known.get(core) or cores.get(core)
-            if ids is None:
-                ids = array(self.typecode, [t.id for t in tokenize(core.encode().decode("latin-1").translate(letters))]).tobytes()
-                cores[core] = ids
-            found.append(ids + of_tail.get(tail, b""))
-        return found
+        """Words of letters are encoded many at a time, and apart from punctuation at their end, a piece of its own."""
+        cores = [w.rstrip(_PUNCTUATION) for w in words]
+        plain = {c for c in set(cores) if c[:1] == " " and c[1:].isalpha()}
+        known = self.texts.known
+        new = [c for c in plain if c not in known]
+        ids = dict(zip(new, encode_joined(new, self._encode, self.opens, self.typecode)))
+        others = list({w[len(c) :] if c in plain else w for w, c in zip(words, cores)})
+        rest = {w: array(self.typecode, e).tobytes() for w, e in zip(others, self._encode(others))}
+        return [(ids.get(c) or known[c]) + rest[w[len(c) :]] if c in plain else rest[w] for w, c in zip(words, cores)]
 
 
 @lru_cache(maxsize=2)

@@ -9,7 +9,9 @@ repeat, so a worker encodes each word once and joins stored ids.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+
+import numpy as np
 
 _SPACE_RUN = re.compile(r"\s ")
 _WORD_START = re.compile(r"(?<=\S)(?= )")
@@ -17,10 +19,26 @@ _WORD_START = re.compile(r"(?<=\S)(?= )")
 
 def words_of(text: str) -> list[str]:
     """The text cut before every space that follows a visible character."""
-    if _SPACE_RUN.search(text) or text.startswith(" "):
+    if _SPACE_RUN.search(text):
         return _WORD_START.split(text)
     first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+    words = [" " + word for word in rest]
+    return words if rest and not first else [first, *words]
+
+
+def encode_joined(words: list[str], encode: Callable[[list[str]], Iterable[list[int]]], opens: np.ndarray, dtype: str) -> list[bytes]:
+    """The ids of each word, from texts that join many words, which is faster than one call a word.
+
+    Every word must begin with its only space, and ``opens`` must say of each
+    id whether its token begins with a space; such an id then opens a word.
+    """
+    found: list[bytes] = []
+    width = np.dtype(dtype).itemsize
+    for ids in encode(["".join(words[at : at + 100]) for at in range(0, len(words), 100)]):
+        coded = np.array(ids, dtype)
+        raw, starts = coded.tobytes(), (np.flatnonzero(opens[coded]) * width).tolist()
+        found += [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]
+    return found
 
 
 class WordIds:
