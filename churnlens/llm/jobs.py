@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import byte_bpe, decontamination, exact_dedup, html_text, language_id, near_dedup, quality, repeated_text, resharding, token_files
+from churnlens.llm import byte_bpe, decontamination, exact_dedup, html_text, language_id, near_dedup, quality, repeated_text, resharding, token_files, tokenizer_alignment
 from churnlens.session import work_path
 from churnlens.sources.tables import read_table
 
@@ -93,6 +93,16 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def align_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary correspond in every document."""
+    return tokenizer_alignment.align_tokenizers(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"),
+        _tokenizer("byte_bpe_50k.json"),
+        _tokenizer("piece_bpe_32k.model"),
+        work_path(spark, "aligned_tokens", fresh=True),
+    )
+
+
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its class of near duplicates, named by the smallest id in it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
