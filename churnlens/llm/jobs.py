@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import byte_bpe, decontamination, exact_dedup, html_text, language_id, near_dedup, quality, repeated_text, resharding, token_files, tokenizer_alignment
+from churnlens.llm import (
+    byte_bpe,
+    decontamination,
+    exact_dedup,
+    html_text,
+    language_id,
+    lexical_search,
+    near_dedup,
+    quality,
+    repeated_text,
+    resharding,
+    token_files,
+    tokenizer_alignment,
+    toxicity,
+)
 from churnlens.session import work_path
 from churnlens.sources.tables import read_table
 
@@ -103,6 +117,22 @@ def align_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    index = lexical_search.build_index(docs, work_path(spark, "search_index", fresh=True))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model, described = toxicity.learn_toxicity(docs, labels, work_path(spark, "toxicity", fresh=True))
+    return toxicity.score_toxicity(described, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its class of near duplicates, named by the smallest id in it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
