@@ -48,9 +48,9 @@ def byte_letters() -> dict[int, str]:
 
 
 class LibraryEncoder:
-    """Ids of words from a tokenizer definition, as an array of ``typecode``."""
+    """Ids of words from a tokenizer definition, as an array of ``typecode``; those of at most ``kept`` words are stored."""
 
-    def __init__(self, definition: str, typecode: str):
+    def __init__(self, definition: str, typecode: str, kept: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
@@ -59,7 +59,7 @@ class LibraryEncoder:
         vocabulary, space = self.tokenizer.get_vocab(), byte_letters()[ord(" ")]
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
-        self.texts = WordIds(self._encode_words, kept=1_500_000)
+        self.texts = WordIds(self._encode_words, kept=kept)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -24,7 +24,9 @@ from churnlens.llm.token_files import LibraryEncoder, byte_letters
 from churnlens.llm.word_ids import WordIds, encode_joined
 
 #: Characters of text in a block; a longer text is a block of its own.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
+#: Words whose ids a worker stores, for each tokenizer.
+KEPT_WORDS = 500_000
 #: Links of a group that are listed one by one; larger groups are counted by distinct ids.
 LISTED_LINKS = 1024
 
@@ -49,7 +51,7 @@ class PieceEncoder:
         self.opens = np.array([p.startswith(_PIECE_SPACE) for p in self.pieces])
         # Merges stay within words if a space can only begin a piece and the model keeps all spaces.
         self.by_word = not any(_PIECE_SPACE in p.lstrip(_PIECE_SPACE) for p in self.pieces) and self.model.decode(self.model.encode("a  a ")) == "a  a "
-        self.known = WordIds(self._encode_words, kept=1_000_000)
+        self.known = WordIds(self._encode_words, kept=KEPT_WORDS)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode([t[1:] for t in texts], num_threads=1)
@@ -89,7 +91,7 @@ class TokenPair:
     """The two tokenizers, with what each id stands for and which ids of both stand for the same."""
 
     def __init__(self, definition: str, model: bytes):
-        library, self.pieces = LibraryEncoder(definition, "I"), PieceEncoder(model)
+        library, self.pieces = LibraryEncoder(definition, "I", KEPT_WORDS), PieceEncoder(model)
         self.library = library.texts
         tokens_a, tokens_b = _byte_level_tokens(library), self.pieces.token_bytes()
         # A piece written as a byte only stands in for characters without a piece, so a real piece goes first.
