@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.models import adaboost, classifiers, evaluation, neighbours, transforms
+from churnlens.models.purchase_forecast import damped_features, fit_purchases
 from churnlens.models.transforms import ZScore
 from churnlens.operators.snapshot import CHURN_LABEL
 from churnlens.plans import profiling_jobs
 from churnlens.plans.snapshot_jobs import ROLLING_AS_OF, monthly_snapshots
 from churnlens.session import work_path
 
+PURCHASE_COUNT = "amount_purchase_evaluation_period"
 DEFAULT_NEIGHBOURS = 24
 MODEL_FILES = 8
 RECENCY_RULE_DAYS = 30
@@ -79,6 +81,19 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.score(classifiers.gradient_boosting_pipeline().fit(train), test)
 
 
+def forecast_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that each paying user is expected to make in the evaluation period, beside those made.
+
+    Learned from the train users alone, whose forecasts add up to their purchases.
+    """
+    train, test = split_rows(spark, data_dir)
+    counts = [df.withColumns({"x": damped_features(classifiers.FEATURES), "label": F.col(PURCHASE_COUNT).cast("double")}) for df in (train, test)]
+    model = fit_purchases(counts[0])
+    return counts[0].union(counts[1]).select(
+        "user_id", "split", F.col(PURCHASE_COUNT).alias("purchases"), model.expected(F.col("x")).alias("expected_purchases")
+    )
+
+
 def adaboost_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discrete AdaBoost, 50 rounds, learning rate 1."""
     train, test = split_rows(spark, data_dir)
