@@ -10,6 +10,7 @@ and stops when no bound reaches the best scores found so far.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from functools import reduce
 
@@ -48,14 +49,14 @@ def _places(terms: list[bytes]) -> np.ndarray:
 
 
 def sketch_of(terms: list[bytes], frequencies: np.ndarray) -> bytes:
-    """The highest frequency on each coordinate; each half is as wide as ``SPREAD`` times the terms, or up to twice that."""
+    """The highest frequency on each coordinate, packed, as most are 0; each half is ``SPREAD`` to twice ``SPREAD`` times as wide as there are terms."""
     width = 1 << max(6, (SPREAD * len(terms) - 1).bit_length())
     sketch = np.zeros((2, width), np.uint8)
     rising = np.argsort(frequencies, kind="stable")
     highest = np.minimum(frequencies[rising], MOST)
     for half, places in zip(sketch, _places(terms)[:, rising]):
         half[places & (width - 1)] = highest  # of terms on one coordinate, the last and so the highest stays
-    return sketch.tobytes()
+    return zlib.compress(sketch.tobytes(), 1)
 
 
 def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,8 +112,9 @@ class QueryBlock:
         impacts = self.weight * ((1_000_000_000 * frequencies) // np.maximum(1000 * frequencies + 8 * length[:, None], 1))
         return np.add.reduceat(impacts[:, self.term], self.starts, axis=1)
 
-    def bounds(self, sketches: list[bytes], n_terms: np.ndarray) -> np.ndarray:
+    def bounds(self, packed: list[bytes], n_terms: np.ndarray) -> np.ndarray:
         """The scores that the documents could have at most."""
+        sketches = [zlib.decompress(p) for p in packed]
         highest = np.zeros((len(sketches), len(self.terms)), np.int64)
         widths = np.array([len(s) // 2 for s in sketches])
         for width in np.unique(widths):
