@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -261,6 +262,32 @@ def logistic_grid_search(spark: SparkSession, data_dir: str, weights_path: str |
     return spark.createDataFrame(out, "scaling string, penalty string, c double, mean_accuracy double, best boolean")
 
 
+def adaboost_grid_search(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Mean fold accuracy of AdaBoost for each number of rounds and learning rate.
+
+    The first rounds of a long fit are the fit with fewer rounds, so each rate
+    is fitted once per fold, and all fits share their passes over the rows. The
+    best candidate is refitted on all train rows and stored under ``model_path``.
+    """
+    from churnlens.models import tuning
+
+    path = work_path(spark, "folds", fresh=True)
+    folded_train(spark, data_dir).select("x", "label", "fold").write.parquet(path)
+    rows = spark.read.parquet(path)
+    rounds, rates = sorted({r for r, _ in ADABOOST_GRID}), sorted({rate for _, rate in ADABOOST_GRID})
+    fits = [(rate, fold) for rate in rates for fold in range(5)]
+    models = adaboost.fit_many(rows, fits, max(rounds))
+    found = adaboost.held_out_accuracies(rows, models, [fold for _, fold in fits], rounds)
+    mean = {(n, rate): float(np.mean([found[i][j] for i, (own, _) in enumerate(fits) if own == rate])) for rate in rates for j, n in enumerate(rounds)}
+    res = [(candidate, mean[candidate]) for candidate in ADABOOST_GRID]
+    flags = tuning.best_flags(res, lambda c: (-c[1], c[0]))
+    best = adaboost.fit_adaboost(rows, *ADABOOST_GRID[flags.index(True)])
+    stumps = [(i, s.feature, s.threshold, s.churn_above, s.alpha) for i, s in enumerate(best.stumps)]
+    store = model_path or work_path(spark, "models", "adaboost_grid", fresh=True)
+    spark.createDataFrame(stumps, "round int, feature int, threshold double, churn_above boolean, alpha double").write.parquet(store)
+    return spark.createDataFrame([(*c, a, f) for (c, a), f in zip(res, flags)], "rounds int, learning_rate double, mean_accuracy double, best boolean")
+
+
 def random_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold accuracy per forest size; the best (ties to fewer trees) is refitted."""
     from churnlens.models import tuning
