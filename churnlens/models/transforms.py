@@ -122,8 +122,9 @@ class YeoJohnson(Estimator, _HasVectors, DefaultParamsReadable, DefaultParamsWri
     """Fits per-feature Yeo-Johnson powers by maximum likelihood.
 
     All features and a grid of powers are scored in one aggregation keyed by
-    (feature, power); the grid then narrows around each feature's best power,
-    twenty times finer per round, until the step is below ``tolerance``.
+    (feature, power). While a feature's best power lies on the edge of its grid,
+    the grid moves there and its step doubles; then it narrows around the best
+    power, twenty times finer per round, until the step is below ``tolerance``.
     """
 
     tolerance = Param(Params._dummy(), "tolerance", "final grid step", typeConverter=TypeConverters.toFloat)
@@ -140,19 +141,20 @@ class YeoJohnson(Estimator, _HasVectors, DefaultParamsReadable, DefaultParamsWri
             spread = {r["i"]: r["v"] for r in long.groupBy("i").agg(F.var_pop("x").alias("v")).collect()}
             dim = len(spread)
             live = [i for i in range(dim) if spread[i]]
-            centre = {i: 1.0 for i in live}
-            step, half = 0.25, 20
+            centre, step, half = {i: 1.0 for i in live}, {i: 0.25 for i in live}, 20
             while live:
-                grids = {i: [centre[i] + step * k for k in range(-half, half + 1)] for i in live}
-                best = self._score(long, grids)
-                at_edge = any(abs(best[i] - centre[i]) > step * (half - 0.5) for i in best if i in centre)
-                centre = best
-                live = [i for i in live if i in best]
-                if at_edge:  # the best power may lie beyond the grid: move it before narrowing
-                    continue
-                if step <= self.getOrDefault(self.tolerance):
-                    break
-                step = step / 20.0
+                best = self._score(long, {i: [centre[i] + step[i] * k for k in range(-half, half + 1)] for i in live})
+                still_live = []
+                for i in live:
+                    if i not in best:  # no power gives it a spread
+                        del centre[i]
+                        continue
+                    at_edge = abs(best[i] - centre[i]) > step[i] * (half - 0.5)
+                    centre[i] = best[i]
+                    if at_edge or step[i] > self.getOrDefault(self.tolerance):
+                        step[i] *= 2 if at_edge else 0.05
+                        still_live.append(i)
+                live = still_live
             lambdas = [centre.get(i, float("nan")) if i in centre else float("nan") for i in range(dim)]
         finally:
             long.unpersist()

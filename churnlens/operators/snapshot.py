@@ -460,19 +460,23 @@ def average_activity_breaks(events: DataFrame, user: str = "user_id", ts: str =
     )
 
 
-def approx_distinct_seen(events: DataFrame, catalog: DataFrame, start: date | str, end: date | str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct products and categories seen per user in ``[start, end)``.
+def approx_distinct_seen(events: DataFrame, catalog: DataFrame, start: date | str, end: date | str, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct products and categories seen per user in ``[start, end)``.
 
-    A one-level aggregation with fixed-size sketches per user, for logs whose
-    extreme users make exact distinct counts expensive. With ``rsd=0.01`` the
-    estimates are well within 5% and small counts come out exact.
+    A one-level aggregation with sketches of bounded size per user, for logs
+    whose extreme users make exact distinct counts expensive. Small sketches
+    list what they have seen, so small counts are exact; with 2^14 registers
+    larger ones are within 5%.
     """
     lo, hi = to_date(start), to_date(end)
     daily = daily_activity(events, before=hi, since=lo)
     matched = with_catalog(daily, catalog).where(F.col("catalog_product_id").isNotNull())
-    return matched.groupBy("user_id").agg(
-        F.approx_count_distinct("catalog_product_id", rsd).alias("nb__distinct_products"),
-        F.approx_count_distinct("category_id_0", rsd).alias("nb_distinct_category0"),
-        F.approx_count_distinct("category_id_1", rsd).alias("nb_distinct_category1"),
-        F.approx_count_distinct("category_id_2", rsd).alias("nb_distinct_category2"),
-    ).select(F.col("user_id").cast("bigint"), *[F.col(c).cast("bigint").alias(c) for c in ["nb__distinct_products", "nb_distinct_category0", "nb_distinct_category1", "nb_distinct_category2"]])
+    counted = {
+        "nb__distinct_products": "catalog_product_id",
+        "nb_distinct_category0": "category_id_0",
+        "nb_distinct_category1": "category_id_1",
+        "nb_distinct_category2": "category_id_2",
+    }
+    return matched.groupBy(F.col("user_id").cast("bigint").alias("user_id")).agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)).cast("bigint").alias(name) for name, column in counted.items()]
+    )

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.models import adaboost, classifiers, evaluation, neighbours, transforms
+from churnlens.models.churn_model import ChurnModel, learn_models, load_model
 from churnlens.models.purchase_forecast import damped_features, fit_purchases
 from churnlens.models.transforms import ZScore
 from churnlens.operators.snapshot import CHURN_LABEL
 from churnlens.plans import profiling_jobs
-from churnlens.plans.snapshot_jobs import ROLLING_AS_OF, monthly_snapshots
+from churnlens.plans.snapshot_jobs import MIN_SPEND, ROLLING_AS_OF, TRAINING_AS_OF, TRAINING_EVAL_MONTHS, TRAINING_PRE_MONTHS, monthly_snapshots
 from churnlens.session import work_path
 
 PURCHASE_COUNT = "amount_purchase_evaluation_period"
@@ -45,19 +46,32 @@ def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
-def fit_logistic(train: DataFrame, penalty: str = "l1", c: float = 1.0, scaling: str = "standardized") -> PipelineModel:
-    return classifiers.logistic_pipeline(train.count(), penalty, c, scaling).fit(train)
+def fit_logistic(train: DataFrame) -> ChurnModel:
+    """The production model: L1 penalty, C = 1, standardized features, at its exact optimum."""
+    settings = {"as_of": TRAINING_AS_OF, "pre_months": TRAINING_PRE_MONTHS, "eval_months": TRAINING_EVAL_MONTHS, "min_spend": MIN_SPEND, "rows": "train"}
+    return next(iter(learn_models(train.withColumn("model", F.lit("production")), "model", settings).values()))
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """L1 logistic regression, C = 1, standardized features; held-out users scored."""
     train, test = split_rows(spark, data_dir)
-    return classifiers.score(fit_logistic(train), test)
+    return fit_logistic(train).score(test, "user_id", F.col("label").cast("int").alias("label"))
 
 
 def logistic_yeo_johnson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same model on features brought near a normal distribution before they are standardized."""
+    from churnlens.models import logistic_newton, tuning
+
     train, test = split_rows(spark, data_dir)
-    return classifiers.score(fit_logistic(train, scaling="yeo_johnson"), test)
+    scaled = tuning.scaled_rows(train.union(test), train, "yeo_johnson").select("user_id", "split", "label", "x")
+    path = work_path(spark, "scaled_rows", fresh=True)
+    scaled.write.parquet(path)
+    rows = spark.read.parquet(path)
+    weights = logistic_newton.fit_together(rows.where("split = 'train'"), [("l1", 1.0)])[0]
+    w = F.array(*[F.lit(float(v)) for v in weights[:-1]])
+    odds = F.aggregate(F.zip_with("x", w, lambda a, b: a * b), F.lit(float(weights[-1])), lambda total, part: total + part)
+    scored = rows.where("split = 'test'").select("user_id", F.col("label").cast("int").alias("label"), (1 / (1 + F.exp(-odds))).alias("probability"))
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def fit_forest(train: DataFrame, n_trees: int = 100) -> PipelineModel:
@@ -167,17 +181,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persist_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Fit the logistic model, save it with its settings, load it back and score both ways."""
+    """Fit the production model, save it with its settings, load it in a new session and score both ways."""
     train, test = split_rows(spark, data_dir)
-    model = fit_logistic(train)
-    target = path or work_path(spark, "models", "logistic", fresh=True)
-    model.write().overwrite().save(target)
-    loaded = PipelineModel.load(target)
-    saved = classifiers.score(model, test).select("user_id", F.col("probability").alias("probability_saved"))
-    again = classifiers.score(loaded, test).select(
-        "user_id", F.col("probability").alias("probability_loaded"), F.col("prediction").alias("prediction_loaded")
-    )
-    return saved.join(again, "user_id")
+    model, target = fit_logistic(train), path or work_path(spark, "models", "logistic", fresh=True)
+    model.save(spark, target)
+    loaded = load_model(spark.newSession(), target, as_of=TRAINING_AS_OF, pre_months=TRAINING_PRE_MONTHS, eval_months=TRAINING_EVAL_MONTHS, min_spend=MIN_SPEND)
+    saved = test.select("*", model.probability().alias("probability_saved"))
+    return loaded.score(saved, "user_id", "probability_saved").withColumnsRenamed({"probability": "probability_loaded", "prediction": "prediction_loaded"})
 
 
 def rolling_predictions(
@@ -190,12 +200,8 @@ def rolling_predictions(
     """
     train, _ = split_rows(spark, data_dir)
     store = model_path or work_path(spark, "models", "logistic", fresh=True)
-    fit_logistic(train).write().overwrite().save(store)
-    model = PipelineModel.load(store)
-    snaps = transforms.numeric_snapshot(monthly_snapshots(spark, data_dir, as_of)).withColumn("label", F.lit(0.0))
-    scored = model.transform(snaps)
-    p = vector_to_array(F.col("probability"))[1]
-    preds = scored.select("as_of", "user_id", p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))
+    fit_logistic(train).save(spark, store)
+    preds = load_model(spark, store).score(monthly_snapshots(spark, data_dir, as_of), "as_of", "user_id")
     target = table_path or work_path(spark, "tables", "churn_predictions", fresh=True)
     (
         preds.write.mode("overwrite")
@@ -288,23 +294,29 @@ def adaboost_grid_search(spark: SparkSession, data_dir: str, model_path: str | N
     return spark.createDataFrame([(*c, a, f) for (c, a), f in zip(res, flags)], "rounds int, learning_rate double, mean_accuracy double, best boolean")
 
 
-def random_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean fold accuracy per forest size; the best (ties to fewer trees) is refitted."""
+def random_forest_grid_search(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Mean fold accuracy per forest size; the best (ties to fewer trees) is refitted and stored under ``model_path``."""
     from churnlens.models import tuning
 
     rows = folded_train(spark, data_dir)
     res = tuning.cross_validate(rows, FOREST_TREES, lambda trees, n: classifiers.random_forest_pipeline(trees))
     flags = tuning.best_flags(res, lambda trees: (trees,))
     best_trees = [t for (t, _), f in zip(res, flags) if f][0]
-    fit_forest(rows.drop("fold"), best_trees)
+    fit_forest(rows.drop("fold"), best_trees).save(model_path or work_path(spark, "models", "forest_grid", fresh=True))
     return spark.createDataFrame([(t, a, f) for (t, a), f in zip(res, flags)], "trees int, mean_accuracy double, best boolean")
 
 
-def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean fold accuracy of the neighbour vote for k = 1..50; the best k (ties to smaller) is refitted."""
+def grid_search(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Mean fold accuracy of the neighbour vote for k = 1..50, ties to the smaller k.
+
+    A neighbour model is its scaled rows and k; that of the best k, with the
+    scaling learned from all train rows, is stored under ``model_path``.
+    """
     from churnlens.models import tuning
 
     rows = folded_train(spark, data_dir).select("user_id", "x", F.col("label").cast("int").alias("label"), "fold")
     res = tuning.knn_grid(rows, NEIGHBOUR_COUNTS)
     flags = tuning.best_flags(res, lambda k: (k,))
+    scaled, _ = _standardized_pair(rows, rows)
+    scaled.withColumn("k", F.lit(NEIGHBOUR_COUNTS[flags.index(True)])).write.parquet(model_path or work_path(spark, "models", "neighbours_grid", fresh=True))
     return spark.createDataFrame([(k, a, f) for (k, a), f in zip(res, flags)], "k int, mean_accuracy double, best boolean")

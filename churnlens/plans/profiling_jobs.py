@@ -14,6 +14,7 @@ from churnlens.models.transforms import ZScore
 from churnlens.operators import profiling, sampling, stats
 from churnlens.operators.snapshot import CHURN_LABEL, FEATURES, SNAPSHOT_COLUMNS
 from churnlens.plans.snapshot_jobs import training_snapshot
+from churnlens.session import work_path
 
 # Columns of the notebook's pairwise scatter chart.
 PAIRWISE_COLUMNS = ["nb_visits", "nb_purchase", "amount_purchase", "nb_products_seen", "nb__distinct_products", "amount_purchase_evaluation_period"]
@@ -134,14 +135,21 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(rows).select("user_id", "split", vector_to_array("features").alias("features"))
 
 
-def yeo_johnson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feature: fitted power (NULL if constant), and the train mean and deviation of the transform."""
+def yeo_johnson(spark: SparkSession, data_dir: str, features_path: str | None = None) -> DataFrame:
+    """Per feature: fitted power (NULL if constant), and the train mean and deviation of the transform.
+
+    The transformed and standardized features of all rows are stored under ``features_path``.
+    """
     from pyspark.ml.functions import vector_to_array
 
-    rows = _vectors(split_snapshot(spark, data_dir))
+    path = work_path(spark, "split_features", fresh=True)
+    split_snapshot(spark, data_dir).select("user_id", "split", *FEATURES).write.parquet(path)
+    rows = _vectors(spark.read.parquet(path))
     train = rows.where(F.col("split") == "train")
     power = transforms.YeoJohnson(inputCol="raw_features", outputCol="power_features").fit(train)
     scaler = ZScore(inputCol="power_features", outputCol="features").fit(power.transform(train))
+    ready = scaler.transform(power.transform(rows)).select("user_id", "split", vector_to_array("features").alias("features"))
+    ready.write.parquet(features_path or work_path(spark, "yeo_johnson_features", fresh=True))
     lams = power.getOrDefault(power.lambdas)
     means, stds = scaler.getOrDefault(scaler.means), scaler.getOrDefault(scaler.stds)
     out = [
@@ -150,17 +158,3 @@ def yeo_johnson(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     return spark.createDataFrame(out, "feature string, lambda double, mean double, std double")
 
-
-def yeo_johnson_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows transformed with train-fitted powers and standardized with train moments."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.functions import vector_to_array
-
-    rows = _vectors(split_snapshot(spark, data_dir))
-    pipe = Pipeline(
-        stages=[
-            transforms.YeoJohnson(inputCol="raw_features", outputCol="power_features"),
-            ZScore(inputCol="power_features", outputCol="features"),
-        ]
-    ).fit(rows.where(F.col("split") == "train"))
-    return pipe.transform(rows).select("user_id", "split", vector_to_array("features").alias("features"))
