@@ -8,6 +8,7 @@ metrics reach the driver.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.models import adaboost, classifiers, evaluation, neighbours, transforms
+from churnlens.models.boosted_trees import Boosting, fit_boosted
 from churnlens.models.churn_model import ChurnModel, learn_models, load_model
 from churnlens.models.purchase_forecast import damped_features, fit_purchases
 from churnlens.models.transforms import ZScore
@@ -92,8 +94,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees with depth 3, rate 0.1, feature share 0.8 and 100 rounds; held-out users scored."""
     train, test = split_rows(spark, data_dir)
-    return classifiers.score(classifiers.gradient_boosting_pipeline().fit(train), test)
+    settings = Boosting(depth=3, rate=0.1, feature_share=0.8, rounds=100)
+    return fit_boosted(train.withColumn("fold", F.lit(0)), [(settings, -1)])[0][0].score(test)
 
 
 def forecast_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +236,7 @@ LOGISTIC_C = [0.1, 1.0, 10.0, 100.0, 1000.0]
 FOREST_TREES = [100, 300, 500, 1000, 1500]
 NEIGHBOUR_COUNTS = list(range(1, 51))
 ADABOOST_GRID = [(r, lr) for r in (10, 25, 50, 100) for lr in (1.0, 0.9, 0.8, 0.7)]
-BOOSTING_GRID = [(d, lr, 0.8, n) for d in (1, 3, 5, 9) for lr in (0.1, 0.3, 0.5) for n in (100, 200, 500, 1000)]
+BOOSTING_GRID = [Boosting(d, lr, 0.8, n) for d in (1, 3, 5, 9) for lr in (0.1, 0.3, 0.5) for n in (100, 200, 500, 1000)]
 
 
 def folded_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,6 +298,27 @@ def adaboost_grid_search(spark: SparkSession, data_dir: str, model_path: str | N
     return spark.createDataFrame([(*c, a, f) for (c, a), f in zip(res, flags)], "rounds int, learning_rate double, mean_accuracy double, best boolean")
 
 
+def gradient_boosting_grid_search(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Mean fold accuracy of boosted trees for each depth, learning rate and number of rounds.
+
+    Each depth and rate is fitted once per fold, with the most rounds; its first
+    rounds stand for the smaller numbers. The best candidate is refitted on all
+    train rows and stored under ``model_path``.
+    """
+    from churnlens.models import tuning
+
+    path = work_path(spark, "folds", fresh=True)
+    folded_train(spark, data_dir).select("user_id", "x", "label", "fold").write.parquet(path)
+    rows, rounds = spark.read.parquet(path), sorted({b.rounds for b in BOOSTING_GRID})
+    long = [b for b in BOOSTING_GRID if b.rounds == max(rounds)]
+    found = fit_boosted(rows, [(b, fold) for b in long for fold in range(5)], rounds)
+    mean = {replace(b, rounds=n): float(np.mean([found[5 * i + fold][1][j] for fold in range(5)])) for i, b in enumerate(long) for j, n in enumerate(rounds)}
+    res = [(b, mean[b]) for b in BOOSTING_GRID]
+    flags = tuning.best_flags(res, lambda b: (b.rate, b.depth, b.rounds))
+    fit_boosted(rows, [(BOOSTING_GRID[flags.index(True)], -1)])[0][0].save(spark, model_path or work_path(spark, "models", "boosting_grid", fresh=True))
+    return spark.createDataFrame([(b.depth, b.rate, b.rounds, a, f) for (b, a), f in zip(res, flags)], "depth int, learning_rate double, rounds int, mean_accuracy double, best boolean")
+
+
 def random_forest_grid_search(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Mean fold accuracy per forest size; the best (ties to fewer trees) is refitted and stored under ``model_path``."""
     from churnlens.models import tuning
