@@ -11,6 +11,7 @@ unless they hold the best element or most of the text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -33,6 +34,10 @@ FURNITURE = {
 }
 #: Those that mark comments and advertisements, which may be longer than the article; they are kept only around a page's title.
 _NOT_BY_LENGTH = {"comment", "comments", "disqus", "respond", "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "cookie", "cookies"}
+#: Those that name ordinary sections too; these stay if they stand beside the article's text and are prose themselves.
+_ALSO_SECTIONS = {"related", "search", "header", "social"}
+#: A class that begins so tells a state of the page, such as ``has-comments``.
+_STATES = {"has", "no", "with", "without", "is", "not"}
 _ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "form", "dialog", "alert"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
@@ -45,15 +50,26 @@ _ENDED_BY = {
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}),
 }
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PROSE = {"p", *_HEADINGS}
 _NAME_PARTS = re.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "out", "named", "points", "size", "linked")
+    """An element with what its blocks add up to: points, letters, and letters in links and in paragraphs or headings."""
+
+    __slots__ = ("tag", "parent", "out", "named", "in_article", "aside", "titled", "points", "size", "linked", "prose", "names", "gone", "kept")
 
     def __init__(self, tag: str, parent: _Element | None, out: bool, named: set[str] = frozenset()):
         self.tag, self.parent, self.out, self.named = tag, parent, out, named
-        self.points = self.size = self.linked = 0.0
+        self.in_article = tag == "article" or (parent is not None and parent.in_article)
+        # Text in an inline element named like furniture counts only as part of a sentence.
+        self.aside = tag in _INLINE and (bool(named) or parent.aside)
+        self.titled = self.gone = self.kept = False
+        self.names: frozenset[str] = frozenset()
+        self.clear()
+
+    def clear(self) -> None:
+        self.points = self.size = self.linked = self.prose = 0.0
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.size) if self.size else 0.0
@@ -72,11 +88,16 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.block = _Element("", None, False)
-        self.open = [self.root]
+        self.root = _Element("", None, False)
+        self.open, self.elements = [self.root], [self.root]
+        self.count: Counter[str] = Counter()  # open elements by tag
         self.blocks: list[tuple[_Element, str, int]] = []
         self.parts: list[str] = []
-        self.linked = self.links = 0
+        self.linked = self.own = 0
+
+    def _close_from(self, at: int) -> None:
+        self.count.subtract(e.tag for e in self.open[at:])
+        del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -88,27 +109,28 @@ class _Page(HTMLParser):
         if tag not in _INLINE:
             self._end_block()
             ends, shields = _ENDED_BY.get(tag, ({"p"}, {"table", "button"}))
-            for at in range(len(self.open) - 1, 0, -1):
+            for at in range(len(self.open) - 1, 0, -1) if any(self.count[e] for e in ends) else ():
                 if self.open[at].tag in ends:
-                    del self.open[at:]
+                    self._close_from(at)
                     break
                 if self.open[at].tag in shields:
                     break
+        around = self.open[-1]
         marked = bool(attrs) and tag not in ("html", "body", "article", "main")
-        named = _furniture_names(attrs) if marked else frozenset()
-        out = self.open[-1].out or tag in LEFT_OUT or (marked and _is_hidden(attrs)) or (bool(named) and tag in _INLINE)
-        if out and tag in _INLINE and not self.open[-1].out:
+        left_out = tag in LEFT_OUT and not (tag == "header" and around.in_article)
+        out = around.out or left_out or (marked and _is_hidden(attrs))
+        if out and tag in _INLINE and not around.out:
             self._end_block()
-        self.open.append(_Element(tag, self.open[-1], out, named))
-        self.links += tag == "a"
+        self.open.append(_Element(tag, around, out, _furniture_names(attrs) if marked else frozenset()))
+        self.elements.append(self.open[-1])
+        self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
+        for at in range(len(self.open) - 1, 0, -1) if self.count[tag] else ():
             if self.open[at].tag == tag:
                 if tag not in _INLINE or self.open[at].out:
                     self._end_block()
-                self.links -= sum(e.tag == "a" for e in self.open[at:]) if self.links else 0
-                del self.open[at:]
+                self._close_from(at)
                 return
         if tag not in _INLINE:
             self._end_block()
@@ -116,52 +138,94 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1].out:
             self.parts.append(data)
-            if any(e.tag == "a" for e in self.open) if self.links else False:
+            if self.count["a"]:
                 self.linked += len(data)
+            if not self.open[-1].aside:
+                self.own += len(data.strip())
 
     def _end_block(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
-            if text:
+            if text and self.own:
                 holder = self.open[-1]
                 while holder.tag in _INLINE:
                     holder = holder.parent
                 self.blocks.append((holder, text, min(self.linked, len(text))))
-            self.parts, self.linked = [], 0
+            self.parts, self.linked, self.own = [], 0, 0
 
     def close(self) -> None:
         super().close()
         self._end_block()
 
+    def add_up(self) -> None:
+        """Sum the blocks up from the inside out.
+
+        A paragraph's points go to the element around it, and half of them to
+        itself; of an element's points, half go to the next one around it.
+        """
+        for element in self.elements:
+            element.clear()
+        in_prose = []
+        for holder, text, linked in self.blocks:
+            points = 1 + text.count(",") + len(text) / 100
+            if holder.tag in _PROSE and holder.parent is not None:
+                holder.prose += len(text)
+                holder.parent.points += points
+                in_prose.append((holder, points / 2))
+            else:
+                holder.points += points
+            holder.size += len(text)
+            holder.linked += linked
+        for element in reversed(self.elements[1:]):
+            element.parent.points += element.points / 2
+            element.parent.size += element.size
+            element.parent.linked += element.linked
+            element.parent.prose += element.prose
+        for holder, points in in_prose:
+            holder.points += points
+
 
 def _furniture_names(attrs: list) -> set[str]:
-    return {w for name, value in attrs if name in ("class", "id") and value for w in _NAME_PARTS.findall(value.lower()) if w in FURNITURE}
+    found: set[str] = set()
+    for name, value in attrs:
+        for word in (value or "").lower().split() if name in ("class", "id") else ():
+            parts = _NAME_PARTS.findall(word)
+            if parts and parts[0] not in _STATES:
+                found.update(part for part in parts if part in FURNITURE)
+    return found
 
 
 def _is_hidden(attrs: list) -> bool:
     return any((n == "role" and v in _ROLES) or n == "hidden" or (n == "aria-hidden" and v == "true") for n, v in attrs)
 
 
-def _without_furniture(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
-    """The blocks outside elements named like furniture, except those that hold most of the text."""
-    titled = {id(e) for holder, _, _ in blocks if holder.tag == "h1" for e in holder.path()}
-    blocks = [b for b in blocks if not any(e.named & _NOT_BY_LENGTH and id(e) not in titled for e in b[0].path())]
-    sizes: dict[int, int] = {}
-    for holder, text, linked in blocks:
-        for element in holder.path():
-            sizes[id(element)] = sizes.get(id(element), 0) + len(text) - linked
-    most = sum(len(text) - linked for _, text, linked in blocks) / 2
-    scores: dict[int, float] = {}
-    elements: dict[int, _Element] = {}
-    for holder, text, linked in blocks:
-        if holder.tag in {"p", *_HEADINGS} and holder.parent is not None:
-            holder = holder.parent
-        elements[id(holder)] = holder
-        scores[id(holder)] = scores.get(id(holder), 0) + len(text) - linked
-    for at, element in elements.items():
-        scores[at] /= 5 ** len({w for e in element.path() if sizes[id(e)] <= most for w in e.named})
-    best = {id(e) for e in elements[max(scores, key=scores.get)].path()} if scores else set()
-    return [b for b in blocks if not any(e.named and sizes[id(e)] <= most and id(e) not in best for e in b[0].path())]
+def _leave_out_furniture(page: _Page) -> None:
+    """Keep the blocks outside elements named like furniture, and those inside that hold the best or most of the text."""
+    for holder, _, _ in page.blocks:
+        holder.titled |= holder.tag == "h1"
+    for element in reversed(page.elements[1:]):
+        element.parent.titled |= element.titled
+    for element in page.elements[1:]:
+        element.gone = element.parent.gone or bool(element.named & _NOT_BY_LENGTH and not element.titled)
+    page.blocks = [b for b in page.blocks if not b[0].gone]
+    page.add_up()
+    most = (page.root.size - page.root.linked) / 2
+    for element in page.elements[1:]:
+        small = element.size - element.linked <= most
+        element.names = element.parent.names | element.named if element.named and small else element.parent.names
+    own: dict[int, float] = {}
+    containers: dict[int, _Element] = {}
+    for holder, text, linked in page.blocks:
+        holder = holder.parent if holder.tag in _PROSE and holder.parent is not None else holder
+        containers[id(holder)] = holder
+        own[id(holder)] = own.get(id(holder), 0) + (len(text) - linked) / 5 ** len(holder.names)
+    best = {id(e) for e in containers[max(own, key=own.get)].path()} if own else set()
+    for element in page.elements[1:]:
+        section = element.named <= _ALSO_SECTIONS and id(element.parent) in best and element.prose > 0.6 * element.size and element.linked < element.size / 4
+        furniture = element.named and element.size - element.linked <= most and id(element) not in best and not section
+        element.gone = element.parent.gone or bool(furniture)
+    page.blocks = [b for b in page.blocks if not b[0].gone]
+    page.add_up()
 
 
 def _wrapper(best: _Element) -> _Element:
@@ -182,38 +246,18 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    blocks = _without_furniture(page.blocks)
-    elements: dict[int, _Element] = {}
-    for holder, text, linked in blocks:
-        points = 1 + text.count(",") + len(text) / 100
-        element = holder if holder.tag not in {"p", *_HEADINGS} or holder.parent is None else holder.parent
-        own = holder if element is not holder else None
-        if own is not None:
-            own.points += points / 2
-            own.size += len(text)
-            own.linked += linked
-        while element is not None:
-            elements[id(element)] = element
-            element.points += points
-            element.size += len(text)
-            element.linked += linked
-            element, points = element.parent, points / 2
-    if not elements:
+    _leave_out_furniture(page)
+    if not page.blocks:
         return ""
-    best = max(elements.values(), key=_Element.score)
+    best = max((e for e in page.elements if e.size), key=_Element.score)
     enough, top = best.score() / 5, _wrapper(best)
-
-    def kept(element: _Element) -> bool:
-        while element is not None:
-            if element is top:
-                return True
-            if element.parent is top.parent and element.parent is not None:
-                plain = element.tag in {"p", "section", *_HEADINGS} and element.linked < element.size / 4
-                return plain or element.score() >= enough
-            element = element.parent
-        return False
-
-    return "\n".join(text for holder, text, _ in blocks if kept(holder))
+    top.kept = True
+    for element in page.elements[1:]:
+        beside = element.parent is top.parent and (
+            (element.tag in {"section", *_PROSE} and element.linked < element.size / 4) or element.score() >= enough
+        )
+        element.kept = element is top or element.parent.kept or beside
+    return "\n".join(text for holder, text, _ in page.blocks if holder.kept)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

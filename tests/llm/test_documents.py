@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -78,6 +79,32 @@ def test_nested_wrappers_and_short_sections_are_kept_whole():
     assert html_text.main_text(f"<main><div>{LONG * 3}</div><div><p>Short end</p></div></main>").endswith("Short end")
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (f"<header>Site</header><article><header><h1>Title</h1><p>Lead</p></header>{LONG}</article>", ["Title", "Lead"]),
+        (f'<h1>Title</h1><div id="content" class="has-comments">{LONG}</div>', ["Title"]),
+        (f'<article><p>The <span class="share">30%</span> share, <code>x <span class="comment"># note</span></code></p>{LONG}</article>', ["The 30% share, x # note"]),
+        (f'<article><div class="related-work"><p>Earlier work, told in prose.</p></div>{LONG}</article>', ["Earlier work, told in prose."]),
+    ],
+)
+def test_parts_named_like_furniture_stay_if_they_are_text(page, expected):
+    """Made-up pages whose names only look like menus, comments or share buttons."""
+    lines = html_text.main_text(f"<body>{page}<div class='comments'>{LONG * 3}</div></body>").split("\n")
+    assert lines == expected + html_text.main_text(f"<article>{LONG}</article>").split("\n")
+
+
+def test_share_buttons_and_link_lists_go():
+    extra = '<p><span class="share">Share this</span></p><div class="related"><p><a href="/">Another story to read</a></p></div>'
+    assert html_text.main_text(f"<article>{LONG}{extra}</article>") == html_text.main_text(f"<article>{LONG}</article>")
+
+
+def test_deeply_nested_pages_take_little_time():
+    start = time.process_time()
+    text = html_text.main_text("<div><p>Some text, here" * 4000)
+    assert text.count("Some text, here") == 4000 and time.process_time() - start < 2
+
+
 def test_cheapest_flow_takes_back_earlier_paths():
     flow = resharding.cheapest_flow(np.array([4, 4]), np.array([4, 4]), np.array([[1.0, 2.0], [1.0, 9.0]]))
     assert flow.tolist() == [[0, 4], [4, 0]]
