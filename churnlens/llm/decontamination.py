@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.columns import with_plain_names
+from churnlens.llm.columns import stored, with_plain_names
 from churnlens.llm.text_hashing import Texts, mix, running_sum, shingles, span_hashes, whole_texts, words
+from churnlens.session import work_path
 
 WINDOW = 8
 #: Windows of a benchmark up to this number (8 bytes each) are sent to all tasks, which then emit only windows that match.
@@ -247,14 +248,19 @@ def benchmark_leaks(
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "windows", "share", "same_values")
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", least_words: int = 4) -> DataFrame:
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", certain_words: int = 4) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item.
 
-    Items of fewer than ``least_words`` words, such as a bare "yes", stand in
-    any text and drop none.
+    An item of fewer than ``certain_words`` words may be a phrase that anyone
+    writes. It counts only where few texts hold it: at most ten, or one in a
+    thousand. A single word, such as "yes", drops none. Rows with a null or
+    empty text stay; equal texts stay or go together.
     """
     plain, names = with_plain_names(docs)
     key = F.md5(F.coalesce(F.col(names[text_col]), F.lit("")).cast("binary")).alias("key")
-    leaks = _leaks(plain.select(key, F.col(names[text_col]).alias("text")), benchmark, "key", "item_id", "text", 3)
-    leaking = leaks.where(F.col("words") >= least_words).select(F.col("id").alias("key")).distinct()
-    return plain.select("*", key).join(leaking, "key", "left_anti").select(*plain.columns).toDF(*docs.columns)
+    found = _leaks(plain.select(key, F.col(names[text_col]).alias("text")), benchmark, "key", "item_id", "text", 3)
+    leaks = stored(found.select(F.col("id").alias("key"), "item", "words").where("words > 1"), work_path(docs.sparkSession, "leaks", fresh=True))
+    few = max(10, docs.count() // 1000)
+    rare = leaks.groupBy("item").count().where(F.col("count") <= few).select("item")
+    leaking = leaks.where(F.col("words") >= certain_words).select("key").union(leaks.where(F.col("words") < certain_words).join(rare, "item").select("key"))
+    return plain.select("*", key).join(leaking.distinct(), "key", "left_anti").select(*plain.columns).toDF(*docs.columns)

@@ -171,3 +171,11 @@ def test_leaks_with_longer_names_and_in_scripts_without_spaces(spark):
     rows = [(1, question.replace("Alice", "Mary Ann")), (2, "今天我们做题。小明有三个苹果,他吃了一个,还剩几个?请回答。"), (3, "今天天气很好,我们去公园散步。")]
     found = decontamination.benchmark_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), items).collect()
     assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in found} == {(1, 1, False), (2, 2, True)}
+
+
+def test_short_items_count_only_where_they_are_rare(spark):
+    """A made-up question of three words, a phrase that many texts hold, and a single word."""
+    items = spark.createDataFrame([(1, "Name the capital"), (2, "as you know"), (3, "yes")], "item_id bigint, text string")
+    texts = ["Name the capital", "yes", "Then name the capital, quickly.", *[f"Well, as you know, {prose(i, 9)}" for i in range(20)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert sorted(r["doc_id"] for r in decontamination.drop_leaking(docs, items).collect()) == [1, *range(3, 23)]
