@@ -30,8 +30,14 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     broadcast while they are few, so that no text moves, else by a shuffle, where
     Spark splits the partition of a large group.
     """
-    spark, columns = docs.sparkSession, [f"`{c}`" for c in docs.columns if c not in RESULT_COLUMNS or c in (id_col, text_col)]
-    identity, text = F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    own = [c for c in docs.columns if c not in RESULT_COLUMNS or c in (id_col, text_col)]
+    plain, names = with_plain_names(docs.select(*[f"`{c}`" for c in own]))
+    return _exact_copies(plain, names[id_col], names[text_col], head_chars).toDF(*own, *RESULT_COLUMNS)
+
+
+def _exact_copies(docs: DataFrame, id_col: str, text_col: str, head_chars: int) -> DataFrame:
+    spark, columns = docs.sparkSession, docs.columns
+    identity, text = F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))
     sized = docs.select(*columns, F.octet_length(text).alias("_size"), F.xxhash64(F.substring(text, 1, head_chars)).alias("_head"))
     sizes = sized.groupBy("_size").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_size")
     heads = sized.groupBy("_size", "_head").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").join(sizes, "_size", "left_semi")
@@ -57,7 +63,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     if tied.isEmpty():
         return found
     members = sized.join(broadcast_if_small(tied), in_group)
-    hashable = [F.col(f"`{f.name}`") for f in docs.select(*columns).schema if "map<" not in f.dataType.simpleString()]
+    hashable = [F.col(f.name) for f in docs.schema if "map<" not in f.dataType.simpleString()]
     turn = F.row_number().over(Window.partitionBy("_full", identity).orderBy(F.xxhash64(*hashable)))
     return found.unionByName(members.withColumn("_turn", turn).select(*columns, *result, (is_largest & (F.col("_turn") == 1)).alias("kept")))
 
@@ -65,4 +71,4 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of equal texts, with the columns of ``docs``."""
     plain, names = with_plain_names(docs)
-    return exact_copies(plain, names[id_col], names[text_col]).where("kept").select(*plain.columns).toDF(*docs.columns)
+    return _exact_copies(plain, names[id_col], names[text_col], 64).where("kept").select(*plain.columns).toDF(*docs.columns)

@@ -207,6 +207,9 @@ def _connect(sets: list, draws: np.ndarray, side: np.ndarray, threshold: float,
     return found
 
 
+_ADDED = ["text_key", "class_id", "class_size", "class_key"]
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """Every row's ``text_key`` and class of near duplicates, with the columns of ``docs``.
 
@@ -217,10 +220,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     a class; null counts as empty. ``class_id`` is null only if all ids of the
     class are. Input columns named like an added one are replaced.
     """
+    own = [c for c in docs.columns if c not in _ADDED or c in (id_col, text_col)]
+    plain, names = with_plain_names(docs.select(*[f"`{c}`" for c in own]))
+    return _near_copies(plain, names[id_col], names[text_col], threshold).toDF(*own, *_ADDED)
+
+
+def _near_copies(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> DataFrame:
     spark, folder = docs.sparkSession, work_path(docs.sparkSession, "near_copies", fresh=True)
-    made = ["text_key", "class_id", "class_size", "class_key"]
-    columns = [f"`{c}`" for c in docs.columns if c not in made]
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    columns, text = docs.columns, F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(*columns, F.md5(text.cast("binary")).alias("text_key"))
     texts = docs.select(F.md5(text.cast("binary")).alias("key"), text.alias("text"))
     rarity = spark.sparkContext.broadcast(word_rarity(texts))
@@ -252,19 +259,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     _links(members, rarity, threshold).write.parquet(f"{folder}/links")
     classes = connected_components(spark.read.parquet(f"{folder}/links"))
 
-    member = keyed.select(F.col(f"`{id_col}`").alias("_id"), "text_key").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
+    member = keyed.select(F.col(id_col).alias("_id"), "text_key").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
     class_of = F.coalesce("component", "text_key")
     summary = member.groupBy(class_of.alias("_class")).agg(
         F.min("_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"), F.min_by("text_key", F.struct(F.col("_id").isNull(), "_id", "text_key")).alias("class_key")
     )
     joined = keyed.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("_class", class_of)
-    return joined.join(summary, "_class").select(*columns, *made)
+    return joined.join(summary, "_class").select(*columns, *_ADDED)
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """One row of each class of near duplicates, with the columns of ``docs``."""
     plain, names = with_plain_names(docs)
-    found = near_copies(plain, names[id_col], names[text_col], threshold)
+    found = _near_copies(plain, names[id_col], names[text_col], threshold)
     alone = found.where("class_size = 1")
     chosen = found.where("class_size > 1 AND text_key = class_key").dropDuplicates(["text_key"])
     return alone.unionByName(chosen).select(*plain.columns).toDF(*docs.columns)

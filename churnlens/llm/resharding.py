@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.llm.columns import with_plain_names
+
 #: Bytes that a stored row takes besides its text.
 ROW_OVERHEAD = 16
 _BLOCK = ["_old", "_class", "_group"]
@@ -100,6 +102,9 @@ def place_blocks(sizes: dict[tuple, int], capacity: np.ndarray) -> dict[tuple, i
         over[empty] += sizes[block]
 
 
+_ADDED = ["size", "shard", "slot"]
+
+
 def reshard(
     docs: DataFrame, old_shard: Column, shards: int, folder: str, id_col: str = "doc_id", text_col: str = "text", groups: int = 64, file_bytes: int = 128 << 20
 ) -> DataFrame:
@@ -113,13 +118,21 @@ def reshard(
     driver, does not grow with the data. Input columns named like the added
     ones are replaced. An empty input gives an empty result.
     """
-    spark = docs.sparkSession
-    columns = [f"`{c}`" for c in docs.columns if c not in ("size", "shard", "slot")]
+    own = [c for c in docs.columns if c not in _ADDED or c in (id_col, text_col)]
+    placed = docs.select(*[f"`{c}`" for c in own], F.coalesce(old_shard, F.lit(0)).cast("int"))
+    plain, names = with_plain_names(placed.toDF(*own, ""))
+    return _reshard(plain, names[""], shards, folder, names[id_col], names[text_col], groups, file_bytes, own).toDF(*own, *_ADDED)
+
+
+def _reshard(
+    docs: DataFrame, old_col: str, shards: int, folder: str, id_col: str, text_col: str, groups: int, file_bytes: int, stored_names: list[str]
+) -> DataFrame:
+    spark, columns = docs.sparkSession, [c for c in docs.columns if c != old_col]
     size = F.coalesce(F.octet_length(F.col(f"`{text_col}`")), F.lit(0)).cast("bigint") + ROW_OVERHEAD
     blocks = docs.select(
         *columns,
         size.alias("size"),
-        F.coalesce(old_shard, F.lit(0)).cast("int").alias("_old"),
+        F.col(old_col).alias("_old"),
         F.log2(size.cast("double")).cast("int").alias("_class"),
         F.pmod(F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")), F.lit(groups)).cast("int").alias("_group"),
     )
@@ -130,12 +143,14 @@ def reshard(
     placed = place_blocks(sizes, capacity)
     places = spark.createDataFrame([(*block, shard) for block, shard in placed.items()], "_old int, _class int, _group int, shard int")
     pieces = max(1, -(-total // (shards * file_bytes)))
-    piece = F.pmod(F.xxhash64(F.col(f"`{id_col}`"), F.lit(1)), F.lit(pieces))
-    target = blocks.join(F.broadcast(places), _BLOCK).drop(*_BLOCK).withColumn("_piece", piece)
-    target.repartition(shards * pieces, "shard", "_piece").drop("_piece").write.partitionBy("shard").parquet(folder)
+    # Each piece of a shard goes to a task of its own, so that tasks are as even as the shards.
+    piece = F.col("shard") * pieces + F.pmod(F.xxhash64(F.col(f"`{id_col}`"), F.lit(1)), F.lit(pieces))
+    target = blocks.join(F.broadcast(places), _BLOCK).drop(*_BLOCK).withColumn("_piece", piece.cast("int"))
+    target.repartitionById(shards * pieces, "_piece").drop("_piece").toDF(*stored_names, *_ADDED[:2]).write.partitionBy("shard").parquet(folder)
 
-    stored = spark.read.schema(target.drop("_piece").schema).parquet(folder)
-    rows = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    stored = spark.read.schema(target.drop("_piece").toDF(*stored_names, *_ADDED[:2]).schema).parquet(folder)
+    numbered = stored.select("*", F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    rows = numbered.toDF(*columns, *_ADDED[:2], "_file", "_row")
     before = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("shard", "_file").agg(F.count(F.lit(1)).alias("_n"))
     starts = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))

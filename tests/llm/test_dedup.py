@@ -6,8 +6,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from churnlens.llm import exact_dedup, near_dedup, repeated_text
+from churnlens.llm import exact_dedup, near_dedup, repeated_text, resharding
+from churnlens.session import work_path
 from tests.llm.conftest import prose
 
 
@@ -80,3 +82,14 @@ def test_repeated_passages_match_brute_force(spark, no_docs, block, monkeypatch)
     assert Counter((r["doc_id"], bytes(r["kept_bytes"]), r["n_removed"], r["n_spans"]) for r in found) == _brute_force(rows)
     assert repeated_text.cut_repeated_text(no_docs).count() == 0
 
+
+def test_columns_named_like_inner_ones_pass_through(spark):
+    """Made-up rows whose other columns have the names of intermediate and result columns."""
+    names = ["_size", "_head", "component", "_group", "_class", "kept", "shard", "text_key", "_n", "_file"]
+    rows = spark.createDataFrame([(i, "same words in both of them", *range(10)) for i in (1, 2)], ["doc_id", "text", *names])
+    exact = exact_dedup.exact_copies(rows).collect()
+    near = near_dedup.near_copies(rows).collect()
+    moved = resharding.reshard(rows, F.col("_group"), 2, work_path(spark, "test_names", fresh=True)).collect()
+    assert {(r["keep_id"], r["_size"], r["component"]) for r in exact} == {(2, 0, 2)}
+    assert {(r["class_id"], r["component"], r["_class"]) for r in near} == {(1, 2, 4)}
+    assert {(r["_group"], r["_n"], r["_file"]) for r in moved} == {(3, 8, 9)} and {r["slot"] for r in moved} == {0}
