@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.models import evaluation
 from churnlens.models.churn_model import learn_models, load_model
-from churnlens.operators import snapshot
+from churnlens.operators import cleaning, snapshot
 from churnlens.operators.snapshot import CHURN_LABEL, shift_months
 from churnlens.plans import snapshot_jobs as sj
 from churnlens.session import work_path
@@ -91,3 +91,43 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = evaluation.confusion_matrix(scored, by=["as_of", "trained_on"]).withColumn("users", F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp"))
     return evaluation.classification_metrics(counts, keep=["as_of", "trained_on", "users", *evaluation.COUNTS])
+
+
+def churn_risk_groups(spark: SparkSession, data_dir: str, as_of: date = sj.TRAINING_AS_OF, groups: int = 10) -> DataFrame:
+    """Whom to contact first: paying users in ``groups`` of falling churn risk, and what each would have reached.
+
+    ``captured_churners`` and ``captured_spend`` are the shares of all churned
+    users, and of their lookback spend, in a group and all riskier ones.
+    """
+    trained_on = shift_months(as_of, -sj.TRAINING_EVAL_MONTHS)
+    rows = _stored_snapshots(
+        spark, sj.typed_events(spark, data_dir), sj.typed_catalog(spark, data_dir), [trained_on, as_of], sj.TRAINING_PRE_MONTHS, sj.TRAINING_EVAL_MONTHS
+    )
+    models = learn_models(rows.where(F.col("as_of") == F.lit(trained_on)), "as_of", {})
+    if trained_on not in models:
+        raise ValueError(f"no paying user to learn from in the snapshot ending {trained_on}")
+    scored = models[trained_on].score(rows.where(F.col("as_of") == F.lit(as_of)), "user_id", CHURN_LABEL, "amount_purchase")
+    return risk_groups(scored, groups)
+
+
+def risk_groups(scored: DataFrame, groups: int) -> DataFrame:
+    """Users ranked by ``probability``, ties by id, in ``groups`` of equal size; sorted over all tasks, without a window over all users."""
+    ranked = cleaning.assign_event_ids(scored.orderBy(F.desc("probability"), "user_id").checkpoint(), 1).withColumnRenamed("event_id", "rank")
+    group = F.ceil(F.lit(groups) * F.col("rank") / F.lit(scored.count())).cast("int")
+    churned = F.col(CHURN_LABEL) == 1
+    found = ranked.groupBy(group.alias("risk_group")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg("probability").alias("mean_probability"),
+        F.count_if(churned).alias("churned"),
+        F.coalesce(F.sum(F.when(churned, F.col("amount_purchase"))), F.lit(0)).alias("_spend"),
+    )
+    # One row per group from here on.
+    upto, whole = Window.orderBy("risk_group"), Window.partitionBy()
+
+    def captured(column: str) -> Column:
+        return F.try_divide(F.sum(column).over(upto).cast("double"), F.sum(column).over(whole).cast("double"))
+
+    return found.select(
+        "risk_group", "users", "mean_probability", "churned", (F.col("churned") / F.col("users")).alias("churn_rate"),
+        captured("churned").alias("captured_churners"), captured("_spend").alias("captured_spend"),
+    )

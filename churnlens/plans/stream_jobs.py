@@ -34,19 +34,19 @@ def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "user_summary")
     jobs.run_available(jobs.user_summary_stream(_log_stream(spark, data_dir), typed_catalog(spark, data_dir), table, ckpt))
-    return spark.read.parquet(table)
+    return jobs.current_rows(spark.read.parquet(table), ["user_id"])
 
 
 def stream_user_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "user_month_activity")
     jobs.run_available(jobs.user_month_activity_stream(_log_stream(spark, data_dir), table, ckpt))
-    return spark.read.parquet(table)
+    return jobs.current_rows(spark.read.parquet(table), ["user_id", "month_start"])
 
 
 def stream_inactivity_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "last_events")
     jobs.run_available(jobs.last_event_stream(_log_stream(spark, data_dir), table, ckpt))
-    return jobs.inactive_users(spark.read.parquet(table), 3)
+    return jobs.inactive_users(jobs.current_rows(spark.read.parquet(table), ["user_id"]), 3)
 
 
 def stream_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +54,4 @@ def stream_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     path = tables.table_path(data_dir, tables.CATALOG_CHANGES)
     stream = jobs.read_stream(spark, path, spark.read.parquet(path).schema)
     jobs.run_available(jobs.catalog_edits_stream(stream, table, ckpt))
-    return jobs.apply_edit_state(tables.product_catalog(spark, data_dir), spark.read.parquet(table))
+    return jobs.apply_edit_state(tables.product_catalog(spark, data_dir), jobs.current_rows(spark.read.parquet(table), ["product_id"]))

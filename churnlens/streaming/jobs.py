@@ -6,8 +6,10 @@ store under a checkpoint folder, and writes to a table folder:
 * cleaning is a stateless append to a Parquet file sink, whose commit log
   makes each micro-batch visible exactly once, also after a restart;
 * summaries are streaming aggregations keyed by user (or user and month,
-  or product) in complete mode: the state store holds one row per key,
-  and each batch replaces the summary table with the current result.
+  or product): the state store holds one row per key, and each batch appends
+  only the keys that it changed, with its number. ``current_rows`` reads the
+  newest row of each key. A batch that is repeated after a stop appends the
+  same rows again, which changes nothing for readers.
 
 No watermark is set, because late rows of any age must still count; the
 state is bounded by the number of keys, not by the number of rows.
@@ -17,6 +19,8 @@ same code serves scheduled catch-up runs and continuous runs.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,13 +35,11 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
     A single file is watched through a one-file pattern over its folder,
     since the file source tracks folders.
     """
-    import os
-
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if any(unquote(file).endswith(f"/{name}") for file in spark.read.schema(schema).parquet(path).inputFiles()):
         return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
     return reader.parquet(path)
 
@@ -48,11 +50,26 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _replace_each_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _keep_changes(summary: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+    """Append the keys that each batch changes, with the batch's number, to the table."""
 
-    return write
+    def write(changed: DataFrame, number: int) -> None:
+        changed.withColumn("batch", F.lit(number).cast("bigint")).write.mode("append").parquet(table_path)
+
+    return (
+        summary.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def current_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row of each key in a table of changes."""
+    values = [c for c in changes.columns if c not in (*keys, "batch")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_newest"))
+    return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
 
 
 def clean_events_stream(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
@@ -85,13 +102,7 @@ def user_summary_stream(stream: DataFrame, catalog: DataFrame, table_path: str,
         F.sum(F.when(buy, F.col("price").cast(money))).cast(money).alias("total_purchase"),
         F.count(F.lit(1)).alias("total_visit"),
     )
-    return (
-        summary.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_each_batch(table_path))
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _keep_changes(summary, table_path, checkpoint)
 
 
 def user_month_activity_stream(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
@@ -100,32 +111,19 @@ def user_month_activity_stream(stream: DataFrame, table_path: str, checkpoint: s
     counts = rows.groupBy(F.col("user_id").cast("bigint").alias("user_id"), F.trunc(F.to_date("event_timestamp"), "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(is_purchase()).alias("purchases")
     )
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_each_batch(table_path))
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _keep_changes(counts, table_path, checkpoint)
 
 
 def last_event_stream(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Each user's latest event time, kept as streaming state."""
     rows = stream.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
     last = rows.groupBy(F.col("user_id").cast("bigint").alias("user_id")).agg(F.max("event_timestamp").alias("last_event"))
-    return (
-        last.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_each_batch(table_path))
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _keep_changes(last, table_path, checkpoint)
 
 
 def inactive_users(last_events: DataFrame, months: int = 3) -> DataFrame:
     """Users whose last event is earlier than the latest event overall minus ``months``."""
-    latest = last_events.agg(F.max("last_event").alias("t")).first()["t"]
-    t = F.lit(latest).cast("timestamp_ntz")
+    t = last_events.agg(F.max("last_event")).scalar()
     cutoff = t - F.make_ym_interval(F.lit(0), F.lit(months))
     return last_events.where(F.col("last_event") < cutoff).select(
         "user_id", "last_event", F.datediff(F.to_date(t), F.to_date("last_event")).cast("int").alias("idle_days")
@@ -137,13 +135,7 @@ def catalog_edits_stream(stream: DataFrame, table_path: str, checkpoint: str) ->
     cols = ["category_id_0", "category_id_1", "category_id_2", "price"]
     newest = F.max(F.when(catalog_edits.approved(), F.struct("changed_at", *cols)))
     state = stream.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(newest.alias("newest"))
-    return (
-        state.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_each_batch(table_path))
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _keep_changes(state, table_path, checkpoint)
 
 
 def apply_edit_state(catalog: DataFrame, state: DataFrame) -> DataFrame:

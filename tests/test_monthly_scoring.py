@@ -79,3 +79,11 @@ def test_another_process_loads_the_model_and_checks_its_settings(spark, tmp_path
     assert f"FOUND {expected}" in said.stdout, said.stderr[-2000:]
     with pytest.raises(ValueError, match="min_spend=35, not 50"):
         churn_model.load_model(spark, f"{tmp_path}/model", min_spend=50)
+
+
+def test_risk_groups_by_hand(spark):
+    """Four made-up users in two groups; the two riskiest hold one of two churners and a quarter of their spend."""
+    rows = [(1, 0.9, 1, 10.0), (2, 0.2, 1, 30.0), (3, 0.5, 0, 99.0), (4, 0.2, 0, 5.0)]
+    scored = spark.createDataFrame(rows, f"user_id bigint, probability double, {snapshot.CHURN_LABEL} int, amount_purchase double")
+    found = [tuple(r) for r in monthly_scoring.risk_groups(scored, 2).orderBy("risk_group").collect()]
+    assert found == [(1, 2, 0.7, 1, 0.5, 0.5, 0.25), (2, 2, 0.2, 1, 0.5, 1.0, 1.0)]
