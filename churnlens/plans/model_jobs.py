@@ -141,10 +141,12 @@ def _with_labels(test: DataFrame, votes: DataFrame) -> DataFrame:
     return truth.join(votes, F.col("_uid") == F.col("user_id")).select("user_id", "label", "probability", "prediction")
 
 
-def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBOURS) -> DataFrame:
-    """Approximate 24-nearest-neighbour vote via k-means cells."""
+def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBOURS, index_path: str | None = None) -> DataFrame:
+    """24-nearest-neighbour vote from a stored index, which skips most users of a large set."""
     train, test = _standardized_pair(*split_rows(spark, data_dir))
-    neigh = neighbours.approx_nearest_labels(test.select("user_id", "x"), train, k)
+    folder = index_path or work_path(spark, "models", "neighbour_index", fresh=True)
+    neighbours.build_index(train, folder)
+    neigh = neighbours.search_index(spark, folder, test, k)
     return _with_labels(test, neighbours.vote(neigh, k))
 
 
