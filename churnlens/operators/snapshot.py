@@ -245,6 +245,75 @@ def _period_literals(periods: list[Periods]) -> Column:
     )
 
 
+def _daily_aggregates(enriched: DataFrame, p: Periods, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Sums and distinct counts of one snapshot, straight from the daily rows."""
+    rows = enriched.where(F.col("event_date") < F.lit(p.as_of)).select("*", F.lit(p.as_of).alias("as_of"), F.lit(p.cutoff).alias("cutoff"))
+    d = F.col("event_date")
+    in_lookback = (d >= F.lit(p.lookback_start)) & (d < F.lit(p.cutoff))
+    in_trend = (d >= F.lit(p.trend_start)) & (d < F.lit(p.cutoff))
+    in_lifetime, in_eval = d < F.lit(p.cutoff), d >= F.lit(p.cutoff)
+    sums = rows.groupBy(*keys).agg(
+        *_period_sums(in_lookback),
+        *_period_sums(in_trend, TREND_SUFFIX),
+        *_lifetime_sums(in_lifetime),
+        F.sum(F.when(in_eval, F.col("events"))).alias("_eval_events"),
+        F.sum(F.when(in_eval, F.col("purchases"))).alias("_eval_purchases"),
+    )
+    pairs, names = _distinct_pairs([(in_lookback, ""), (in_trend, TREND_SUFFIX)], in_lifetime)
+    return sums, distinct_counts(rows, keys, pairs, names)
+
+
+def _segment_aggregates(enriched: DataFrame, periods: list[Periods], keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Sums and distinct counts of many snapshots, from sums per user and segment of time.
+
+    A segment runs from one date at which any period begins or ends to the next,
+    so it lies wholly inside or outside each period. The daily rows are reduced
+    once, whatever the number of snapshots.
+    """
+    bounds = sorted({b for p in periods for b in (p.lookback_start, p.trend_start, p.cutoff, p.as_of)})
+    earliest = F.lit("0001-01-01").cast("date")
+    start = F.coalesce(F.array_max(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col("event_date"))), earliest)
+    rows = enriched.withColumn("start", start)
+    always = F.lit(True)
+    partial = rows.groupBy("user_id", "start").agg(
+        *_period_sums(always), *_lifetime_sums(always)[:3]
+    )
+    values, names = _distinct_pairs([(always, "")], always)
+    unique = rows.select("user_id", "start", F.explode(values).alias("p")).select("user_id", "start", F.col("p.m").alias("m"), F.col("p.v").alias("v")).distinct()
+
+    def for_each_period(df: DataFrame) -> DataFrame:
+        chosen = F.filter(_period_literals(periods), lambda s: s["as_of"] > F.col("start"))
+        return df.select("*", F.explode(chosen).alias("_p")).select(*df.columns, "_p.*")
+
+    since = F.col("start")
+    in_lifetime, in_eval = since < F.col("cutoff"), since >= F.col("cutoff")
+    in_lookback, in_trend = in_lifetime & (since >= F.col("lookback_start")), in_lifetime & (since >= F.col("trend_start"))
+    measures = ["nb_visits", "nb_purchase", "amount_purchase", "nb_products_seen"]
+
+    def total(inside: Column, name: str) -> Column:
+        whole = F.sum(F.when(inside, F.col(name)))
+        return whole.cast(MONEY) if name == "amount_purchase" else whole if inside is in_eval else F.coalesce(whole, F.lit(0))
+
+    sums = for_each_period(partial).groupBy(*keys).agg(
+        *[total(in_lookback, m).alias(m) for m in measures],
+        *[total(in_trend, m).alias(m + TREND_SUFFIX) for m in measures],
+        F.min(F.when(in_lifetime, F.col("_first_date"))).alias("_first_date"),
+        F.max(F.when(in_lifetime, F.col("_last_date"))).alias("_last_date"),
+        F.max(F.when(in_lifetime, F.col("_last_purchase_date"))).alias("_last_purchase_date"),
+        F.sum(F.when(in_lifetime, F.col("nb_purchase"))).alias("nb_purchase_total"),
+        total(in_lifetime, "amount_purchase").alias("amount_purchase_total"),
+        total(in_eval, "nb_visits").alias("_eval_events"),
+        total(in_eval, "nb_purchase").alias("_eval_purchases"),
+    )
+    of_period = F.col("m") < len(_DISTINCT_PERIOD)
+    seen = for_each_period(unique).where(F.when(of_period, in_lookback).otherwise(in_lifetime))
+    # A value counts for the last month too if any of its segments lies there.
+    merged = seen.groupBy(*keys, "m", "v").agg(F.max(in_trend).alias("late"))
+    counts = [F.count_if(F.col("m") == i).alias(name) for i, name in enumerate(names)]
+    late = [F.count_if((F.col("m") == i) & F.col("late")).alias(name + TREND_SUFFIX) for i, (name, _, _) in enumerate(_DISTINCT_PERIOD)]
+    return sums, merged.groupBy(*keys).agg(*counts, *late)
+
+
 def snapshots_from_activity(
     enriched: DataFrame,
     periods: list[Periods],
@@ -252,50 +321,20 @@ def snapshots_from_activity(
 ) -> DataFrame:
     """Labelled snapshots for one or more evaluation ends, from catalog-enriched daily activity.
 
-    With several ``periods`` each daily row is copied to every snapshot whose
-    evaluation end lies after it (a generator over a literal list of dates, no
-    join); the single aggregation is then keyed by (as_of, user_id). The copy
-    factor is the number of requested dates, known before the job starts.
+    With several ``periods`` the activity is first added up per user between the
+    dates at which any period begins or ends (see ``_segment_aggregates``); only
+    these sums and distinct values are copied per requested date.
     """
+    keys = ["as_of", "cutoff", "user_id"]
     if len(periods) == 1:
-        p = periods[0]
-        rows = enriched.where(F.col("event_date") < F.lit(p.as_of)).select(
-            "*",
-            F.lit(p.as_of).alias("as_of"),
-            F.lit(p.cutoff).alias("cutoff"),
-            F.lit(p.lookback_start).alias("lookback_start"),
-            F.lit(p.trend_start).alias("trend_start"),
-        )
+        sums, distinct = _daily_aggregates(enriched, periods[0], keys)
     else:
-        chosen = F.filter(_period_literals(periods), lambda s: s["as_of"] > F.col("event_date"))
-        rows = enriched.select("*", F.explode(chosen).alias("_p")).select(
-            *enriched.columns,
-            F.col("_p.as_of").alias("as_of"),
-            F.col("_p.cutoff").alias("cutoff"),
-            F.col("_p.lookback_start").alias("lookback_start"),
-            F.col("_p.trend_start").alias("trend_start"),
-        )
-
-    d = F.col("event_date")
-    in_lookback = (d >= F.col("lookback_start")) & (d < F.col("cutoff"))
-    in_trend = (d >= F.col("trend_start")) & (d < F.col("cutoff"))
-    in_lifetime = d < F.col("cutoff")
-    in_eval = d >= F.col("cutoff")
-
-    keys = ["as_of", "cutoff", "user_id"]
-    sums = rows.groupBy(*keys).agg(
-        *_period_sums(in_lookback),
-        *_period_sums(in_trend, TREND_SUFFIX),
-        *_lifetime_sums(in_lifetime),
-        F.sum(F.when(in_eval, F.col("events"))).alias("_eval_events"),
-        F.sum(F.when(in_eval, F.col("purchases"))).alias("_eval_purchases"),
-    )
+        sums, distinct = _segment_aggregates(enriched, periods, keys)
     if min_spend is not None:
         sums = sums.where(F.col("amount_purchase") > F.lit(min_spend))
     else:
         sums = sums.where(F.col("nb_visits") > 0)
-    pairs, names = _distinct_pairs([(in_lookback, ""), (in_trend, TREND_SUFFIX)], in_lifetime)
-    agg = sums.join(distinct_counts(rows, keys, pairs, names), keys, "left")
+    agg = sums.join(distinct, keys, "left")
 
     lookback = [
         (F.coalesce(F.col(m), F.lit(0)).cast(MONEY) if m.startswith("amount") else F.coalesce(F.col(m), F.lit(0)).cast("bigint")).alias(m)

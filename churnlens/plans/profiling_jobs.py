@@ -24,13 +24,20 @@ def snapshot_for_profiling(spark: SparkSession, data_dir: str) -> DataFrame:
     return transforms.numeric_snapshot(training_snapshot(spark, data_dir))
 
 
+def _computed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same snapshot, stored first, for jobs that read it more than once."""
+    path = work_path(spark, "profiled_snapshot", fresh=True)
+    snapshot_for_profiling(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.describe_columns(snapshot_for_profiling(spark, data_dir), SNAPSHOT_COLUMNS)
+    return profiling.describe_columns(_computed_once(spark, data_dir), SNAPSHOT_COLUMNS)
 
 
 def distinct_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of every snapshot column, user ids and labels included; all null without rows."""
-    long = profiling.unpivot(snapshot_for_profiling(spark, data_dir), SNAPSHOT_COLUMNS)
+    long = profiling.unpivot(_computed_once(spark, data_dir), SNAPSHOT_COLUMNS)
     names = spark.createDataFrame([(c,) for c in SNAPSHOT_COLUMNS], "column_name string")
     found = profiling.exact_quantiles(long, "column_name", "value", profiling.QUARTILES)
     return names.join(found, "column_name", "left").fillna(0, ["count"])
@@ -45,11 +52,11 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.correlation_matrix(snapshot_for_profiling(spark, data_dir), SNAPSHOT_COLUMNS[1:])
+    return profiling.correlation_matrix(_computed_once(spark, data_dir), SNAPSHOT_COLUMNS[1:])
 
 
 def top_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.top_correlated(snapshot_for_profiling(spark, data_dir), FEATURES, CHURN_LABEL, 10)
+    return profiling.top_correlated(_computed_once(spark, data_dir), FEATURES, CHURN_LABEL, 10)
 
 
 def pairwise_points(spark: SparkSession, data_dir: str) -> DataFrame:
