@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnlens.models import evaluation
 from churnlens.models.churn_model import learn_models, load_model
-from churnlens.operators import cleaning, snapshot
+from churnlens.operators import cleaning, drift, snapshot
 from churnlens.operators.snapshot import CHURN_LABEL, shift_months
 from churnlens.plans import snapshot_jobs as sj
 from churnlens.session import work_path
@@ -131,3 +131,11 @@ def risk_groups(scored: DataFrame, groups: int) -> DataFrame:
         "risk_group", "users", "mean_probability", "churned", (F.col("churned") / F.col("users")).alias("churn_rate"),
         captured("churned").alias("captured_churners"), captured("_spend").alias("captured_spend"),
     )
+
+
+def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the monthly snapshots has moved from the snapshot that the production model learned from."""
+    rows = _stored_snapshots(
+        spark, sj.typed_events(spark, data_dir), sj.typed_catalog(spark, data_dir), sj.ROLLING_AS_OF, sj.TRAINING_PRE_MONTHS, sj.TRAINING_EVAL_MONTHS
+    )
+    return drift.feature_drift(rows, snapshot.FEATURES, sj.ROLLING_AS_OF, sj.TRAINING_AS_OF)
