@@ -33,8 +33,8 @@ def clean_events(staged: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(staged: DataFrame, price_scale: int = 2) -> DataFrame:
-    """Typed catalog: float-text top category to int, price text to decimal; no row dropped.
+def clean_products(staged: DataFrame, price_scale: int = 2, also: list[str] = ()) -> DataFrame:
+    """Typed catalog: float-text top category to int, price text to decimal; no row dropped. Columns in ``also`` pass through.
 
     ``price_scale=0`` reproduces a whole-unit price, as a bare ``numeric``
     cast would; the default keeps cents.
@@ -45,6 +45,7 @@ def clean_products(staged: DataFrame, price_scale: int = 2) -> DataFrame:
         F.col("category_id_1").cast("int").alias("category_id_1"),
         F.col("category_id_2").cast("int").alias("category_id_2"),
         parse_price(F.col("price").cast("string"), price_scale).alias("price"),
+        *also,
     )
 
 
