@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.columns import stored, with_plain_names
+from churnlens.llm.columns import broadcast_if_small, stored, with_plain_names
 from churnlens.llm.text_hashing import Texts, mix, running_sum, shingles, span_hashes, whole_texts, words
 from churnlens.session import work_path
 
@@ -263,4 +263,5 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     few = max(10, docs.count() // 1000)
     rare = leaks.groupBy("item").count().where(F.col("count") <= few).select("item")
     leaking = leaks.where(F.col("words") >= certain_words).select("key").union(leaks.where(F.col("words") < certain_words).join(rare, "item").select("key"))
-    return plain.select("*", key).join(leaking.distinct(), "key", "left_anti").select(*plain.columns).toDF(*docs.columns)
+    gone = broadcast_if_small(stored(leaking.distinct(), work_path(docs.sparkSession, "leaking_texts", fresh=True)))
+    return plain.select("*", key).join(gone, "key", "left_anti").select(*plain.columns).toDF(*docs.columns)

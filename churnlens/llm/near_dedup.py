@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.columns import with_plain_names
+from churnlens.llm.columns import broadcast_if_small, stored, with_plain_names
 from churnlens.llm.components import connected_components
 from churnlens.llm.text_hashing import Texts, mix, shingles, whole_texts, words
 from churnlens.session import work_path
@@ -249,7 +249,9 @@ def _near_copies(docs: DataFrame, id_col: str, text_col: str, threshold: float)
         blocks.alias("blocks"),
         F.pmod(F.xxhash64("key"), blocks).cast("int").alias("block"),
     )
-    own_text = placed.select("key").join(texts, "key").groupBy("key").agg(F.first("text").alias("text"))
+    # Only texts that have a candidate move, unless there are very many of them.
+    candidates = broadcast_if_small(groups.select(F.col("node").alias("key")))
+    own_text = texts.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
     members = placed.join(own_text, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "key", "text", "draws", "group", "task",
         F.least("block", "other").alias("first"),
@@ -257,15 +259,22 @@ def _near_copies(docs: DataFrame, id_col: str, text_col: str, threshold: float)
         (F.col("block") > F.col("other")).cast("int").alias("side"),
     )
     _links(members, rarity, threshold).write.parquet(f"{folder}/links")
-    classes = connected_components(spark.read.parquet(f"{folder}/links"))
+    classes = broadcast_if_small(connected_components(spark.read.parquet(f"{folder}/links")).withColumnRenamed("node", "text_key"))
 
-    member = keyed.select(F.col(id_col).alias("_id"), "text_key").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
-    class_of = F.coalesce("component", "text_key")
+    identity, class_of = F.col(id_col), F.coalesce("component", "text_key")
+    member = keyed.select(identity.alias("_id"), "text_key").join(classes, "text_key", "left")
     summary = member.groupBy(class_of.alias("_class")).agg(
         F.min("_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"), F.min_by("text_key", F.struct(F.col("_id").isNull(), "_id", "text_key")).alias("class_key")
     )
-    joined = keyed.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("_class", class_of)
-    return joined.join(summary, "_class").select(*columns, *_ADDED)
+    shared = broadcast_if_small(stored(summary.where("class_size > 1"), f"{folder}/classes"))
+    joined = keyed.join(classes, "text_key", "left").withColumn("_class", class_of).join(shared, "_class", "left")
+    return joined.select(
+        *columns,
+        "text_key",
+        F.when(F.col("class_size").isNull(), identity).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("class_size", F.lit(1).cast("bigint")).alias("class_size"),
+        F.coalesce("class_key", "text_key").alias("class_key"),
+    )
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
