@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text makes a chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
@@ -75,18 +75,20 @@ class Texts:
 
 
 def whole_texts(column: pa.Array, lower: bool = False, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
-    """The texts of an Arrow column in runs of about ``chunk_bytes``; null counts as empty."""
-    column = column.fill_null("")
-    if lower:
-        column = pc.utf8_lower(column)
-    column = column.cast(pa.large_binary())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    at = 0
-    while at < len(column):
-        stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + chunk_bytes, "right")) - 1)
-        yield Texts(at, data[offsets[at] : offsets[stop]], offsets[at : stop + 1] - offsets[at])
-        at = stop
+    """The texts of an Arrow column in runs of about ``chunk_bytes``; null counts as empty.
+
+    Only a thousand texts are copied at a time.
+    """
+    for first in range(0, len(column), 1000):
+        part = column.slice(first, 1000).fill_null("")
+        part = (pc.utf8_lower(part) if lower else part).cast(pa.large_binary())
+        offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(part.buffers()[2] or b"", np.uint8)
+        at = 0
+        while at < len(part):
+            stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + chunk_bytes, "right")) - 1)
+            yield Texts(first + at, data[offsets[at] : offsets[stop]], offsets[at : stop + 1] - offsets[at])
+            at = stop
 
 
 @dataclass
