@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
@@ -140,3 +141,20 @@ def test_plan_needs_no_python_and_no_cross_join(spark, small_dir):
     plan = sj.training_snapshot(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_rolling_snapshots_move_no_copies_per_value(spark, small_dir):
+    dates = [date(2014, 9, 1), date(2014, 10, 1), date(2014, 11, 1)]
+    rolled = snapshot.rolling_snapshots(sj.typed_events(spark, small_dir), sj.typed_catalog(spark, small_dir), dates)
+    plan = rolled._jdf.queryExecution().executedPlan().toString()
+    dealt_by = {tuple(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)}
+    assert ("user_id",) in dealt_by
+    assert dealt_by <= {("product_id",), ("catalog_product_id",), ("user_id",), ("as_of", "cutoff", "user_id")}
+
+
+def test_many_dates_are_dealt_with_in_turn(spark, small_dir, monkeypatch):
+    ev, cat = sj.typed_events(spark, small_dir), sj.typed_catalog(spark, small_dir)
+    dates = [date(2014, 9, 1), date(2014, 9, 15), date(2014, 11, 1)]
+    at_once = sorted(snapshot.rolling_snapshots(ev, cat, dates).collect())
+    monkeypatch.setattr(snapshot, "MOST_BOUNDS", 5)
+    assert at_once and sorted(snapshot.rolling_snapshots(ev, cat, dates).collect()) == at_once
