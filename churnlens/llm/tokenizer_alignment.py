@@ -24,9 +24,11 @@ from churnlens.llm.token_files import LibraryEncoder, byte_letters
 from churnlens.llm.word_ids import WordIds, encode_joined
 
 #: Characters of text in a block; a longer text is a block of its own.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
+#: Blocks that are written and read at once. A block is one row of megabytes, and Parquet would gather at least a hundred rows in memory.
+BLOCKS_AT_ONCE = 8
 #: Words whose ids a worker stores, for each tokenizer.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 #: Links of a group that are listed one by one; larger groups are counted by distinct ids.
 LISTED_LINKS = 1024
 
@@ -281,7 +283,7 @@ def align_tokenizers(docs: DataFrame, definition_file: str, model_file: str, fol
             yield pa.RecordBatch.from_arrays(columns, schema=stored_schema)
 
     source = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
-    source.mapInArrow(align, _BLOCK).write.parquet(f"{folder}/blocks")
+    source.mapInArrow(align, _BLOCK).write.option("parquet.block.row.count.limit", BLOCKS_AT_ONCE).parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
 
     def count_same(batches):

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -80,3 +82,13 @@ def test_alignment_counts_every_link(spark, odd_docs, odd_rows, tokenizers, monk
 def test_alignment_of_nothing(spark, no_docs, tokenizers):
     files = [os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     assert tokenizer_alignment.align_tokenizers(no_docs, *files, work_path(spark, "test_alignment", fresh=True)).count() == 0
+
+
+def test_few_blocks_are_written_at_once(spark, tokenizers, monkeypatch):
+    monkeypatch.setattr(tokenizer_alignment, "BLOCKS_AT_ONCE", 1, raising=False)
+    docs = spark.createDataFrame([(i, " ka" * 350_000) for i in range(3)], "doc_id bigint, text string").coalesce(1)  # each fills a block
+    folder = work_path(spark, "test_alignment", fresh=True)
+    files = [os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    tokenizer_alignment.align_tokenizers(docs, *files, folder)
+    stored = [pq.ParquetFile(f).metadata for f in Path(folder.removeprefix("file:"), "blocks").glob("*.parquet")]
+    assert [m.row_group(i).num_rows for m in stored for i in range(m.num_row_groups)] == [1, 1, 1]
