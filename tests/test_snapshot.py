@@ -158,3 +158,21 @@ def test_many_dates_are_dealt_with_in_turn(spark, small_dir, monkeypatch):
     at_once = sorted(snapshot.rolling_snapshots(ev, cat, dates).collect())
     monkeypatch.setattr(snapshot, "MOST_BOUNDS", 5)
     assert at_once and sorted(snapshot.rolling_snapshots(ev, cat, dates).collect()) == at_once
+
+
+def test_users_with_many_events_get_the_same_counts_without_meeting_in_one_task(spark, medium_dir):
+    activity = snapshot.single_activity(sj.typed_events(spark, medium_dir))
+    most = activity.groupBy("user_id").count().orderBy(F.desc("count")).first()["user_id"]
+    busy = snapshot.busy_users(activity)
+    assert most in busy
+    periods = [snapshot.Periods.ending(d) for d in ("2014-10-01", "2014-11-01")]
+    rows = snapshot.with_catalog(activity, sj.typed_catalog(spark, medium_dir))
+    apart, together = (snapshot.snapshots_from_activity(rows, periods, None, some) for some in (busy, []))
+    assert apart.count() == together.count() > 0 == apart.exceptAll(together).count()
+
+
+@pytest.mark.parametrize("dates", [["2014-11-01"], ["2014-10-01", "2014-11-01"]])
+def test_users_are_dealt_to_a_set_number_of_tasks(spark, medium_dir, dates):
+    found = snapshot.rolling_snapshots(sj.typed_events(spark, medium_dir), sj.typed_catalog(spark, medium_dir), dates)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
