@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.expressions import month_key
-from churnlens.operators.snapshot import MONEY, daily_activity, shift_months, to_date, with_catalog
+from churnlens.operators.snapshot import MONEY, dealt_out, shift_months, single_activity, to_date, with_catalog
 
 
 def cohort_retention(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def cohort_retention(events: DataFrame, catalog: DataFrame) -> DataFrame:
     The log is reduced to one row per user and month before any month is compared.
     """
     months = (
-        with_catalog(daily_activity(events), catalog)
+        dealt_out(with_catalog(single_activity(events), catalog))
         .groupBy("user_id", F.trunc("event_date", "month").alias("month"))
         .agg(F.sum("purchases").alias("purchases"), F.sum(F.col("price").cast(MONEY) * F.col("purchases")).alias("revenue"))
     )
@@ -49,7 +49,7 @@ def churn_definition_sweep(
     if end.day != 1:
         raise ValueError(f"as_of must be the first day of a month: {end}")
     span = max(pre_months) + max(eval_months)
-    rows = with_catalog(daily_activity(events, since=shift_months(end, -span)), catalog)
+    rows = with_catalog(single_activity(events, since=shift_months(end, -span)), catalog)
     # 1 is the month before as_of; 0 or less is as_of and later.
     ago = F.lit(end.year * 12 + end.month) - month_key("event_date")
     spend = F.col("price").cast(MONEY) * F.col("purchases")
