@@ -49,7 +49,7 @@ def churn_definition_sweep(
     if end.day != 1:
         raise ValueError(f"as_of must be the first day of a month: {end}")
     span = max(pre_months) + max(eval_months)
-    rows = with_catalog(single_activity(events, since=shift_months(end, -span)), catalog)
+    rows = dealt_out(with_catalog(single_activity(events, since=shift_months(end, -span)), catalog))
     # 1 is the month before as_of; 0 or less is as_of and later.
     ago = F.lit(end.year * 12 + end.month) - month_key("event_date")
     spend = F.col("price").cast(MONEY) * F.col("purchases")

@@ -89,3 +89,9 @@ def test_profiles_agree_with_each_other(spark, small_dir):
     name = kept.columns[0]
     assert set(kept[name]) == set(tested[~(tested["pvalue"] <= 0.05)][name]) or set(kept[name]) == set(tested[tested["pvalue"] > 0.05][name])
     assert CHURN_LABEL not in set(kept[name])
+
+
+@pytest.mark.parametrize("job", [snapshot_jobs.lifetime_features, snapshot_jobs.cohort_retention, snapshot_jobs.churn_definition_sweep])
+def test_events_are_dealt_out_by_user_once(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
