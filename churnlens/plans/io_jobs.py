@@ -64,9 +64,11 @@ def snapshot_csv_roundtrip(spark: SparkSession, data_dir: str, path: str | None
 
 def shuffled_dataset_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Snapshot users in a seeded random order (position, user_id, h), also written as one CSV."""
-    order = sampling.shuffled_order(sj.training_snapshot(spark, data_dir))
+    stored = work_path(spark, "exported_snapshot", fresh=True)
+    sj.training_snapshot(spark, data_dir).write.parquet(stored)
+    snap = spark.read.parquet(stored)
+    order = sampling.shuffled_order(snap)
     target = path or work_path(spark, "exports", "shuffled_dataset", fresh=True)
-    snap = sj.training_snapshot(spark, data_dir)
     rows = order.join(snap, "user_id").orderBy("position")
     rows.coalesce(1).write.mode("overwrite").option("header", "true").csv(target)
     return order
