@@ -176,3 +176,12 @@ def test_users_are_dealt_to_a_set_number_of_tasks(spark, medium_dir, dates):
     found = snapshot.rolling_snapshots(sj.typed_events(spark, medium_dir), sj.typed_catalog(spark, medium_dir), dates)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_snapshot_moves_events_by_user_once(spark, small_dir):
+    events, catalog = sj.typed_events(spark, small_dir), sj.typed_catalog(spark, small_dir)
+    activity = snapshot.single_activity(events)
+    periods = [snapshot.Periods.ending("2014-11-01")]
+    built = snapshot.snapshots_from_activity(snapshot.with_catalog(activity, catalog), periods)
+    assert built._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(user_id") == 1
+    assert len(re.findall(r"FileScan .*event_timestamp", built._jdf.queryExecution().executedPlan().toString())) == 1
