@@ -15,7 +15,6 @@ from churnlens.session import work_path
 from churnlens.sources import tables, warehouse
 
 DATABASE = "churn"
-CLUSTER_BUCKETS = 8
 
 
 def run_etl(spark: SparkSession, data_dir: str, db: str = DATABASE, root: str | None = None) -> DataFrame:
@@ -39,11 +38,12 @@ def read_training_table(spark: SparkSession, data_dir: str, db: str = DATABASE)
     return warehouse.read_table(spark, db, "training_churn")
 
 
-def write_clustered_events(spark: SparkSession, data_dir: str, db: str = DATABASE, buckets: int = CLUSTER_BUCKETS) -> DataFrame:
-    """Typed events stored bucketed by user and sorted by time, read back."""
+def write_clustered_events(spark: SparkSession, data_dir: str, db: str = DATABASE, buckets: int | None = None) -> DataFrame:
+    """Typed events stored bucketed by user and sorted by time, read back; by default in as many buckets as their number asks for."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     return warehouse.write_clustered_events(
-        sj.typed_events(spark, data_dir), db, "clustered_events", work_path(spark, "warehouse", db), buckets
+        sj.typed_events(spark, data_dir), db, "clustered_events", work_path(spark, "warehouse", db),
+        buckets or warehouse.bucket_count(tables.activity_log(spark, data_dir).count()),
     )
 
 

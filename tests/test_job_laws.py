@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnlens.models.boosted_trees import Boosting
 from churnlens.operators.snapshot import CHURN_LABEL, FEATURES
 from churnlens.plans import io_jobs, model_jobs, profiling_jobs, snapshot_jobs
-from churnlens.sources import tables
+from churnlens.sources import tables, warehouse
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +106,11 @@ def test_jobs_build_their_snapshots_once(spark, small_dir, job, monkeypatch):
 def test_events_are_dealt_out_by_user_once(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_buckets_grow_with_the_events(spark, small_dir, monkeypatch):
+    rows = snapshot_jobs.typed_events(spark, small_dir).count()
+    monkeypatch.setattr(warehouse, "BUCKET_ROWS", rows // 20)
+    stored = io_jobs.write_clustered_events(spark, small_dir, "law_buckets")
+    described = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE EXTENDED law_buckets.clustered_events").collect()}
+    assert int(described["Num Buckets"]) >= 20 and stored.count() == rows
