@@ -29,15 +29,19 @@ from churnlens.functions.expressions import is_purchase
 from churnlens.operators import catalog_edits, cleaning, snapshot
 
 
+#: Bytes of files that one batch takes, so that its tasks do not grow with what has arrived; a larger file is a batch of its own.
+BATCH_BYTES = 512 * 1024 * 1024
+
+
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path``: a folder of arriving files, or a single file.
 
     A single file is watched through a one-file pattern over its folder,
-    since the file source tracks folders.
+    since the file source tracks folders. A batch takes ``files_per_batch`` files, or
+    as many as ``BATCH_BYTES`` allow.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     folder, _, name = path.rstrip("/").rpartition("/")
     if any(unquote(file).endswith(f"/{name}") for file in spark.read.schema(schema).parquet(path).inputFiles()):
         return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")

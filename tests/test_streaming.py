@@ -46,3 +46,15 @@ def test_summaries_append_only_changed_keys_and_survive_a_stop(spark, tmp_path,
     monkeypatch.undo()
     run()
     assert counts() == {u: 1 + (u == 3) + 2 * (u == 4) for u in range(50)} | {77: 1}
+
+
+def test_a_batch_takes_a_bounded_part_of_what_has_arrived(spark, tmp_path, monkeypatch):
+    folder = f"{tmp_path}/in"
+    for day in (1, 2, 3):
+        _arrive(spark, folder, range(5), day)
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    stream = jobs.read_stream(spark, folder, spark.read.parquet(folder).schema)
+    jobs.run_available(jobs.user_month_activity_stream(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint"))
+    changes = spark.read.parquet(f"{tmp_path}/table")
+    assert changes.select("batch").distinct().count() == 3
+    assert {r["events"] for r in jobs.current_rows(changes, ["user_id", "month_start"]).collect()} == {3}
