@@ -92,14 +92,13 @@ def test_profiles_agree_with_each_other(spark, small_dir):
     assert CHURN_LABEL not in set(kept[name])
 
 
-@pytest.mark.parametrize("job", [profiling_jobs.standardize, profiling_jobs.density_curve, io_jobs.shuffled_dataset_export, model_jobs.rolling_evaluation, model_jobs.compare_models])
+@pytest.mark.parametrize("job", [profiling_jobs.standardize, profiling_jobs.density_curve, io_jobs.shuffled_dataset_export, model_jobs.rolling_evaluation, model_jobs.rolling_predictions, model_jobs.compare_models])
 def test_jobs_build_their_snapshots_once(spark, small_dir, job, monkeypatch):
     built, read = [], tables.activity_log
     monkeypatch.setattr(tables, "activity_log", lambda *a: built.append(a) or read(*a))
     found = job(spark, small_dir)
     assert not [f for f in found.inputFiles() if "activity_log" in f]
-    # The monthly snapshots are beside the one that the model learns from.
-    assert len(built) == (2 if job is model_jobs.rolling_evaluation else 1)
+    assert len(built) == 1
 
 
 @pytest.mark.parametrize("job", [snapshot_jobs.lifetime_features, snapshot_jobs.cohort_retention, snapshot_jobs.churn_definition_sweep])
